@@ -7,9 +7,9 @@ summary of at most `counters` routes; only those summaries are shuffled and
 added up. Every estimate is a lower bound that is short of the true count by at
 most N / (counters + 1), where N is the number of rows.
 
-distinct_routes_approx counts distinct routes with HyperLogLog++ sketches
-(Spark's approx_count_distinct), one sketch per airline plus one overall, from
-a single grouping-sets aggregate.
+distinct_routes_approx counts distinct routes with HyperLogLog sketches
+(Spark's hll_sketch_agg), one per airline and one overall, from a single
+grouping-sets aggregate.
 """
 
 from __future__ import annotations
@@ -69,28 +69,32 @@ def busy_routes_approx(flights: DataFrame, k: int = 10, counters: int = 2000) ->
     return routes.orderBy(*route_order()).limit(k)
 
 
-def distinct_routes_approx(flights: DataFrame, rsd: float = 0.005) -> DataFrame:
+def distinct_routes_approx(flights: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Estimated number of distinct directed routes per airline code and overall.
 
     Rows whose origin or destination is NULL have no route. Columns: scope
     ('airline' or 'all'), AIRLINE (NULL on the 'all' row), n_routes.
-    `rsd` is the sketch's relative standard deviation.
+
+    One grouping-sets aggregate builds a sketch per airline and one over all
+    rows, so the flights are read once and only partial sketches are shuffled. `lg_config_k` is log2 of the sketch's
+    bucket count: 16 gives about 0.4% relative standard error in 32 KiB per
+    sketch.
     """
-    route = F.when(
-        F.col("ORIGIN_AIRPORT").isNotNull() & F.col("DESTINATION_AIRPORT").isNotNull(),
-        F.struct(*[F.col(c) for c in ROUTE_KEYS]),
-    )
+    both = F.col("ORIGIN_AIRPORT").isNotNull() & F.col("DESTINATION_AIRPORT").isNotNull()
+    # A 64-bit hash of the pair stands for the route; two routes collide with
+    # probability about n^2 / 2^65, far below the sketch's own error.
+    route = F.when(both, F.xxhash64(*[F.col(c) for c in ROUTE_KEYS]))
     grouped = flights.select("AIRLINE", route.alias("_route")).groupingSets(
         [[F.col("AIRLINE")], []], "AIRLINE"
     )
-    agg = grouped.agg(
-        F.approx_count_distinct("_route", rsd).cast("long").alias("n_routes"),
+    sketches = grouped.agg(
+        F.hll_sketch_agg("_route", lg_config_k).alias("_sketch"),
         F.grouping_id().alias("_gid"),
     )
-    return agg.select(
+    return sketches.select(
         F.when(F.col("_gid") == 0, F.lit("airline")).otherwise(F.lit("all")).alias("scope"),
         "AIRLINE",
-        "n_routes",
+        F.hll_sketch_estimate("_sketch").cast("long").alias("n_routes"),
     )
 
 
