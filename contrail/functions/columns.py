@@ -44,13 +44,10 @@ def with_position(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-    )
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ordered = ranged.sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
+    # Both branches read the same range exchange, which Spark runs once and reuses.
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")

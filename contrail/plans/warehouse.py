@@ -145,12 +145,7 @@ def csv_scan_dropmalformed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine malformed CSV lines and land the rest; returns the quarantined lines.
-
-    One parse classifies every data line and is written once as Parquet; the
-    quarantine folder (file_name, line_no, text, reason) and the landed table
-    of good rows are both cut from that written copy.
-    """
+    """Quarantine malformed CSV lines and land the rest; returns the quarantined lines."""
     malformed, _ = csv.quarantine(table(spark, root, "flight_lines"), scratch_path(spark, "quarantine"))
     return malformed
 

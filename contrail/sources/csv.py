@@ -112,17 +112,14 @@ def quarantine(lines: DataFrame, output_root: str) -> tuple[DataFrame, DataFrame
 
     Writes `<output_root>/malformed` (file_name, line_no, text, reason) and
     `<output_root>/flights` (typed rows of the good lines) as Parquet, and
-    returns both read back. The lines are parsed once: the classified lines are
-    written to `<output_root>/_classified` and both outputs are cut from it.
+    returns both read back. Each output is one pass that reads and parses the
+    lines; parsing is cheaper than writing and re-reading a parsed copy.
+    Both outputs are replaced whole.
     """
     spark = lines.sparkSession
     root = output_root.rstrip("/")
-    classify_lines(lines).write.mode("overwrite").parquet(f"{root}/_classified")
-    classified = spark.read.parquet(f"{root}/_classified")
-    bad = classified.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
-    bad.write.mode("overwrite").parquet(f"{root}/malformed")
-    good = classified.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS)
-    good.write.mode("overwrite").parquet(f"{root}/flights")
+    malformed_lines(lines).write.mode("overwrite").parquet(f"{root}/malformed")
+    drop_malformed(lines).write.mode("overwrite").parquet(f"{root}/flights")
     return spark.read.parquet(f"{root}/malformed"), spark.read.parquet(f"{root}/flights")
 
 
