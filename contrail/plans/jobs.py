@@ -30,7 +30,7 @@ from contrail.operators.summary import (
 from contrail.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from contrail.session import checkpoint_dir
 from contrail.sources.csv import read_flights
-from contrail.sources.sinks import refuse_overwrite, write_report
+from contrail.sources.sinks import refuse_nested_output, refuse_overwrite, write_report
 
 BASE_REPORTS = ["airline_counts", "avg_delay", "day_counts"]
 OPTIMIZED_REPORTS = ["airline_stats", "busy_routes"]
@@ -102,6 +102,10 @@ def run_reports(
     return ReportRun(row_count=row_count, seconds=time.time() - started, folders=folders, rows=rows)
 
 
+def _sources(source: str | list[str]) -> list[str]:
+    return [source] if isinstance(source, str) else list(source)
+
+
 def base_report(
     spark: SparkSession,
     source: str | list[str],
@@ -110,6 +114,7 @@ def base_report(
     keep_rows: bool = False,
 ) -> ReportRun:
     """Row count; flights and mean departure delay per airline; flights per weekday."""
+    refuse_nested_output(spark, _sources(source), output_root)
     return run_reports(
         load_flights(spark, source, fmt), output_root, BASE_REPORTS, keep_rows=keep_rows
     )
@@ -125,6 +130,7 @@ def optimized_report(
     keep_rows: bool = False,
 ) -> ReportRun:
     """Row count; per-airline count with mean delay; the k busiest routes (gzip)."""
+    refuse_nested_output(spark, _sources(source), output_root)
     return run_reports(
         load_flights(spark, source, fmt),
         output_root,
@@ -145,6 +151,7 @@ def full_report(
     keep_rows: bool = False,
 ) -> ReportRun:
     """All five reports of both jobs and the row count from one read."""
+    refuse_nested_output(spark, _sources(source), output_root)
     return run_reports(
         load_flights(spark, source, fmt),
         output_root,

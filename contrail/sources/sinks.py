@@ -9,26 +9,52 @@ source files.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def qualify(spark: SparkSession, path: str) -> str:
-    """The fully qualified form of `path` (scheme and authority included)."""
+    """The fully qualified URI of `path` (scheme and authority included)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hadoop_path).toString()
+    return fs.makeQualified(hadoop_path).toUri().toString()
+
+
+def _location(uri: str) -> tuple[str, str, str]:
+    """Scheme, authority and decoded path of a qualified URI, for comparing places."""
+    parts = urlsplit(uri)
+    return parts.scheme, parts.netloc, unquote(parts.path).rstrip("/")
 
 
 def refuse_overwrite(spark: SparkSession, input_files: Iterable[str], target: str) -> None:
-    """Raise ValueError when any input file lies inside the `target` folder."""
-    folder = qualify(spark, target).rstrip("/") + "/"
+    """Raise ValueError when any input file lies inside the `target` folder.
+
+    `input_files` are qualified URIs as DataFrame.inputFiles() returns them;
+    only the target is resolved through the file system, so the check costs
+    one call however many files the input has.
+    """
+    scheme, authority, folder = _location(qualify(spark, target))
     for f in input_files:
-        if qualify(spark, f).startswith(folder):
+        s, a, path = _location(f)
+        if (s, a) == (scheme, authority) and (path + "/").startswith(folder + "/"):
             raise ValueError(f"refusing to replace {target}: it holds input file {f}")
 
 
+def refuse_nested_output(spark: SparkSession, sources: Iterable[str], target: str) -> None:
+    """Raise ValueError when `target` lies inside a source folder.
+
+    Sources are read recursively, so reports written inside one would be read
+    as input by the next run.
+    """
+    scheme, authority, folder = _location(qualify(spark, target))
+    for source in sources:
+        s, a, path = _location(qualify(spark, source))
+        if (s, a) == (scheme, authority) and (folder + "/").startswith(path + "/"):
+            raise ValueError(f"refusing to write {target}: it lies inside the input {source}")
+
+
 def write_report(
     df: DataFrame,
     path: str,
