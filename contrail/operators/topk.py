@@ -8,13 +8,18 @@ from contrail.functions.columns import ROUTE_KEYS, route_order, with_position
 from contrail.operators.aggregates import route_counts
 
 
+def sort_routes(routes: DataFrame) -> DataFrame:
+    """Route counts ordered busiest first; ties by origin, then destination, NULL first."""
+    return routes.orderBy(*route_order())
+
+
 def top_routes(routes: DataFrame, k: int = 10) -> DataFrame:
     """The first k route-count rows in rank order; never more than k on a tie.
 
     Plans as a per-partition top-k followed by one merge of k rows per partition,
     never a full sort.
     """
-    return routes.orderBy(*route_order()).limit(k)
+    return sort_routes(routes).limit(k)
 
 
 def busy_routes(flights: DataFrame, k: int = 10) -> DataFrame:
