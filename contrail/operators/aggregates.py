@@ -90,3 +90,60 @@ ROUTE_COUNTS_SQL = (
     "SELECT ORIGIN_AIRPORT, DESTINATION_AIRPORT, COUNT(*) AS flight_count"
     " FROM flights GROUP BY ORIGIN_AIRPORT, DESTINATION_AIRPORT"
 )
+
+
+def airline_month_stats(flights: DataFrame) -> DataFrame:
+    """Per airline code and stored (YEAR, MONTH): flights, cancellations, diversions, mean delays.
+
+    cancellation_rate is cancelled / flight_count. The mean delays skip NULL
+    delays (cancelled and diverted flights mostly have none) and are NULL when
+    a group has none.
+    """
+    return summarize(
+        flights,
+        ["AIRLINE", "YEAR", "MONTH"],
+        flight_count=F.count(F.lit(1)),
+        cancelled=F.count(F.when(F.col("CANCELLED") == 1, F.lit(1))),
+        diverted=F.count(F.when(F.col("DIVERTED") == 1, F.lit(1))),
+        cancellation_rate=F.count(F.when(F.col("CANCELLED") == 1, F.lit(1))) / F.count(F.lit(1)),
+        avg_departure_delay=F.avg("DEPARTURE_DELAY"),
+        avg_arrival_delay=F.avg("ARRIVAL_DELAY"),
+    )
+
+
+DELAY_CAUSES = [
+    "AIR_SYSTEM_DELAY", "SECURITY_DELAY", "AIRLINE_DELAY", "LATE_AIRCRAFT_DELAY", "WEATHER_DELAY",
+]
+
+
+def delay_cause_totals(flights: DataFrame) -> DataFrame:
+    """Per airline code: arrivals 15 or more minutes late, and total minutes by delay cause.
+
+    Carriers report the five causes only for such arrivals; a cause total is
+    NULL when no row of the group reports that cause.
+    """
+    measures = {"delayed_arrivals": F.count(F.when(F.col("ARRIVAL_DELAY") >= 15, F.lit(1)))}
+    for cause in DELAY_CAUSES:
+        measures[cause.lower()] = F.sum(cause).cast("long")
+    return summarize(flights, ["AIRLINE"], **measures)
+
+
+AIRLINE_MONTH_STATS_SQL = (
+    "SELECT AIRLINE, YEAR, MONTH, COUNT(*) AS flight_count,"
+    " COUNT(*) FILTER (WHERE CANCELLED = 1) AS cancelled,"
+    " COUNT(*) FILTER (WHERE DIVERTED = 1) AS diverted,"
+    " CAST(COUNT(*) FILTER (WHERE CANCELLED = 1) AS DOUBLE) / COUNT(*) AS cancellation_rate,"
+    " CAST(SUM(DEPARTURE_DELAY) AS DOUBLE) / NULLIF(COUNT(DEPARTURE_DELAY), 0) AS avg_departure_delay,"
+    " CAST(SUM(ARRIVAL_DELAY) AS DOUBLE) / NULLIF(COUNT(ARRIVAL_DELAY), 0) AS avg_arrival_delay"
+    " FROM flights GROUP BY AIRLINE, YEAR, MONTH"
+)
+
+DELAY_CAUSE_TOTALS_SQL = (
+    "SELECT AIRLINE, COUNT(*) FILTER (WHERE ARRIVAL_DELAY >= 15) AS delayed_arrivals,"
+    " CAST(SUM(AIR_SYSTEM_DELAY) AS BIGINT) AS air_system_delay,"
+    " CAST(SUM(SECURITY_DELAY) AS BIGINT) AS security_delay,"
+    " CAST(SUM(AIRLINE_DELAY) AS BIGINT) AS airline_delay,"
+    " CAST(SUM(LATE_AIRCRAFT_DELAY) AS BIGINT) AS late_aircraft_delay,"
+    " CAST(SUM(WEATHER_DELAY) AS BIGINT) AS weather_delay"
+    " FROM flights GROUP BY AIRLINE"
+)

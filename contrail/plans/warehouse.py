@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import aggregates, approx, layout, lookup, topk
+from contrail.operators import aggregates, approx, layout, lookup, quality, topk
 from contrail.plans import jobs
 from contrail.schema import REPORT_SCHEMAS
 from contrail.session import checkpoint_dir, scratch_path
@@ -157,3 +157,19 @@ AIRLINE_STATS_READ_BACK_SQL = (
     " CAST(SUM(DEPARTURE_DELAY) AS DOUBLE) / NULLIF(COUNT(DEPARTURE_DELAY), 0) AS avg_delay"
     " FROM flights GROUP BY AIRLINE"
 )
+
+
+def airline_month_stats(spark: SparkSession, root: str) -> DataFrame:
+    return aggregates.airline_month_stats(flights(spark, root))
+
+
+def delay_cause_totals(spark: SparkSession, root: str) -> DataFrame:
+    return aggregates.delay_cause_totals(flights(spark, root))
+
+
+def weekday_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return quality.weekday_mismatches(flights(spark, root))
+
+
+def duplicate_flights(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_flights(flights(spark, root))
