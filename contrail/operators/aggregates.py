@@ -111,6 +111,22 @@ def airline_month_stats(flights: DataFrame) -> DataFrame:
     )
 
 
+def route_delay_stats(flights: DataFrame) -> DataFrame:
+    """Per directed route: flights, cancellation rate and mean departure and arrival delay.
+
+    The route-level companion of airline_stats; the means skip NULL delays.
+    """
+    cancelled = F.count(F.when(F.col("CANCELLED") == 1, F.lit(1)))
+    return summarize(
+        flights,
+        ROUTE_KEYS,
+        flight_count=F.count(F.lit(1)),
+        cancellation_rate=cancelled / F.count(F.lit(1)),
+        avg_departure_delay=F.avg("DEPARTURE_DELAY"),
+        avg_arrival_delay=F.avg("ARRIVAL_DELAY"),
+    )
+
+
 DELAY_CAUSES = [
     "AIR_SYSTEM_DELAY", "SECURITY_DELAY", "AIRLINE_DELAY", "LATE_AIRCRAFT_DELAY", "WEATHER_DELAY",
 ]
@@ -147,3 +163,11 @@ DELAY_CAUSE_TOTALS_SQL = (
     " CAST(SUM(WEATHER_DELAY) AS BIGINT) AS weather_delay"
     " FROM flights GROUP BY AIRLINE"
 )
+
+ROUTE_DELAY_STATS_SQL = (
+    "SELECT ORIGIN_AIRPORT, DESTINATION_AIRPORT, COUNT(*) AS flight_count,"
+    " CAST(COUNT(*) FILTER (WHERE CANCELLED = 1) AS DOUBLE) / COUNT(*) AS cancellation_rate,"
+    " CAST(SUM(DEPARTURE_DELAY) AS DOUBLE) / NULLIF(COUNT(DEPARTURE_DELAY), 0) AS avg_departure_delay,"
+    " CAST(SUM(ARRIVAL_DELAY) AS DOUBLE) / NULLIF(COUNT(ARRIVAL_DELAY), 0) AS avg_arrival_delay"
+    " FROM flights GROUP BY ORIGIN_AIRPORT, DESTINATION_AIRPORT"
+)

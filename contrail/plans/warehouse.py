@@ -163,6 +163,10 @@ def airline_month_stats(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.airline_month_stats(flights(spark, root))
 
 
+def route_delay_stats(spark: SparkSession, root: str) -> DataFrame:
+    return aggregates.route_delay_stats(flights(spark, root))
+
+
 def delay_cause_totals(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.delay_cause_totals(flights(spark, root))
 

@@ -15,6 +15,7 @@ def start_csv_ingest(
     checkpoint_location: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Append the rows of every new CSV file in `source_dir` to the Parquet table at `table_path`.
 
@@ -23,7 +24,7 @@ def start_csv_ingest(
     restart lands each file exactly once; readers of the table see only
     committed batches. Rows are parsed as the batch CSV reader parses them.
     """
-    flights = read_flight_stream(spark, source_dir, "csv", max_files_per_trigger)
+    flights = read_flight_stream(spark, source_dir, "csv", max_files_per_trigger, options)
     return (
         flights.writeStream.format("parquet")
         .outputMode("append")

@@ -36,11 +36,19 @@ def read_flight_stream(
     source_dir: str,
     fmt: str = "csv",
     max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """New flight files in `source_dir` as a stream with the fixed 31-column schema."""
+    """New flight files in `source_dir` as a stream with the fixed 31-column schema.
+
+    `options` pass through to Spark's file source, for example
+    {"cleanSource": "archive", "sourceArchiveDir": ...} to move read files out
+    of a large landing folder so that each listing stays short.
+    """
     reader = spark.readStream.schema(FLIGHT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     if fmt == "csv":
         return reader.option("header", True).option("enforceSchema", True).csv(source_dir)
     if fmt == "parquet":

@@ -65,6 +65,7 @@ def test_month_stats_and_causes_small(spark):
     [
         (aggregates.airline_month_stats, aggregates.AIRLINE_MONTH_STATS_SQL),
         (aggregates.delay_cause_totals, aggregates.DELAY_CAUSE_TOTALS_SQL),
+        (aggregates.route_delay_stats, aggregates.ROUTE_DELAY_STATS_SQL),
         (quality.weekday_mismatches, quality.WEEKDAY_MISMATCHES_SQL),
         (quality.duplicate_flights, quality.DUPLICATE_FLIGHTS_SQL),
     ],
