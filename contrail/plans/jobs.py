@@ -30,7 +30,7 @@ from contrail.operators.summary import (
 from contrail.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from contrail.session import checkpoint_dir
 from contrail.sources.csv import read_flights
-from contrail.sources.sinks import refuse_nested_output, refuse_overwrite, write_report
+from contrail.sources.sinks import refuse_nested_output, refuse_overwrite, run_concurrently, write_report
 
 BASE_REPORTS = ["airline_counts", "avg_delay", "day_counts"]
 OPTIMIZED_REPORTS = ["airline_stats", "busy_routes"]
@@ -83,18 +83,16 @@ def run_reports(
     folders: dict[str, str] = {}
     with cached(summary) as kept:
         row_count = int(report_from_summary(kept, "row_count").collect()[0]["row_count"])
+        writes = []
         for report in reports:
             rows = report_from_summary(kept, report, k)
             if partitions and "AIRLINE" in rows.columns:
                 rows = rows.repartition(partitions, "AIRLINE")
             path = f"{output_root.rstrip('/')}/{report}"
-            write_report(
-                rows,
-                path,
-                compression="gzip" if report in GZIP_REPORTS else None,
-                input_files=[],
-            )
+            codec = "gzip" if report in GZIP_REPORTS else None
+            writes.append(lambda rows=rows, path=path, codec=codec: write_report(rows, path, codec, []))
             folders[report] = path
+        run_concurrently(writes)
         rows = None
         if keep_rows:
             checkpoint_dir(spark)

@@ -162,7 +162,9 @@ def _parsed_lines_sql() -> str:
     """
     from contrail.schema import STRING_COLUMNS
 
-    split = "regexp_extract_all(text, '(?:^|,)(\"[^\"]*\"|[^,]*)', 1)"
+    # Every field, the first included, follows a comma once the line gets a
+    # leading one; no match is empty, so none is skipped.
+    split = "regexp_extract_all(',' || text, ',(\"[^\"]*\"|[^,]*)', 1)"
     raw = []
     for i, _ in enumerate(FLIGHT_COLUMNS, start=1):
         f = f"f[{i}]"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.sources.csv import read_flights
-from contrail.sources.sinks import refuse_overwrite
+from contrail.sources.sinks import refuse_nested_output, refuse_overwrite
 
 
 def ingest(spark: SparkSession, source: str | list[str], destination: str) -> DataFrame:
@@ -15,8 +15,9 @@ def ingest(spark: SparkSession, source: str | list[str], destination: str) -> Da
     other input) is gone, and a rerun after a stopped load leaves exactly one
     complete copy: Spark commits the files of a write only when every task has
     finished. The source files are only read; a destination that holds any of
-    them is refused. Returns the landed table.
+    them, or lies inside a source folder, is refused. Returns the landed table.
     """
+    refuse_nested_output(spark, [source] if isinstance(source, str) else source, destination)
     flights = read_flights(spark, source)
     refuse_overwrite(spark, flights.inputFiles(), destination)
     flights.write.mode("overwrite").parquet(destination)

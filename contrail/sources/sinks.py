@@ -8,7 +8,8 @@ source files.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,3 +81,20 @@ def write_report(
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a report folder back with its declared schema."""
     return spark.read.schema(schema).option("header", True).csv(path)
+
+
+def run_concurrently(writes: list[Callable[[], object]], max_workers: int = 8) -> None:
+    """Run independent writes as concurrent Spark jobs; raise the first error after all end.
+
+    Writes of several small reports from one kept table are mostly job
+    start-up; submitting them together lets their tasks share the executors.
+    """
+    if len(writes) <= 1:
+        for write in writes:
+            write()
+        return
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(writes))) as pool:
+        futures = [pool.submit(write) for write in writes]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from contrail.sources.sinks import refuse_nested_output
 from contrail.streaming.reports import read_flight_stream
 
 
@@ -23,7 +24,10 @@ def start_csv_ingest(
     `_spark_metadata` log and the files already read in the checkpoint, so a
     restart lands each file exactly once; readers of the table see only
     committed batches. Rows are parsed as the batch CSV reader parses them.
+    A table or checkpoint folder inside the watched folder is refused.
     """
+    for target in (table_path, checkpoint_location):
+        refuse_nested_output(spark, [source_dir], target)
     flights = read_flight_stream(spark, source_dir, "csv", max_files_per_trigger, options)
     return (
         flights.writeStream.format("parquet")

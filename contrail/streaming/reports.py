@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.operators.summary import flight_summary, report_from_summary, stack_reports, summary_sets
 from contrail.plans.jobs import GZIP_REPORTS
 from contrail.schema import FLIGHT_SCHEMA, STACKED_SCHEMA
-from contrail.sources.sinks import write_report
+from contrail.sources.sinks import refuse_nested_output, run_concurrently, write_report
 
 
 def read_flight_stream(
@@ -60,21 +60,27 @@ def _writer(output_root: str, reports: list[str], k: int, write_csv: bool):
     root = output_root.rstrip("/")
 
     def write(summary: DataFrame, batch_id: int) -> None:
-        kept = summary.persist()
+        # Several writes read the batch's summary; keep it and fill it before
+        # they start, so the stateful step runs once per batch.
+        kept = summary.persist() if write_csv else summary
         try:
+            if write_csv:
+                kept.count()
+            writes = [
+                lambda: stack_reports(kept, ["row_count", *reports], k)
+                .write.mode("overwrite")
+                .parquet(f"{root}/_rows")
+            ]
             if write_csv:
                 for report in reports:
-                    write_report(
-                        report_from_summary(kept, report, k),
-                        f"{root}/{report}",
-                        compression="gzip" if report in GZIP_REPORTS else None,
-                        input_files=[],
-                    )
-            stack_reports(kept, ["row_count", *reports], k).write.mode("overwrite").parquet(
-                f"{root}/_rows"
-            )
+                    codec = "gzip" if report in GZIP_REPORTS else None
+                    rows = report_from_summary(kept, report, k)
+                    path = f"{root}/{report}"
+                    writes.append(lambda rows=rows, path=path, codec=codec: write_report(rows, path, codec, []))
+            run_concurrently(writes)
         finally:
-            kept.unpersist()
+            if write_csv:
+                kept.unpersist()
 
     return write
 
@@ -110,3 +116,27 @@ def start_report_stream(
 def read_report_rows(spark: SparkSession, output_root: str) -> DataFrame:
     """The stacked reports as of the last finished micro-batch."""
     return spark.read.schema(STACKED_SCHEMA).parquet(f"{output_root.rstrip('/')}/_rows")
+
+
+def start_file_report_stream(
+    spark: SparkSession,
+    source_dir: str,
+    output_root: str,
+    checkpoint_location: str,
+    reports: list[str],
+    fmt: str = "csv",
+    k: int = 10,
+    write_csv: bool = True,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Keep `reports` current from the flight files arriving in `source_dir`.
+
+    Refuses an output or checkpoint folder inside the watched folder, where the
+    stream would read its own output back as flights.
+    """
+    for target in (output_root, checkpoint_location):
+        refuse_nested_output(spark, [source_dir], target)
+    flights = read_flight_stream(spark, source_dir, fmt, max_files_per_trigger, options)
+    return start_report_stream(flights, output_root, checkpoint_location, reports, k, write_csv, trigger)

@@ -40,6 +40,7 @@ ODD_LINES = [
     ("b.csv", 1, "MONTH,YEAR" + FLIGHT_HEADER[len("YEAR,MONTH"):]),
     ("b.csv", 2, GOOD),
     ("b.csv", 3, _line(DEPARTURE_DELAY="2147483647", ARRIVAL_DELAY="-2147483648")),
+    ("b.csv", 4, _line(YEAR="")),
     ("c.csv", 1, FLIGHT_HEADER),
 ]
 
@@ -64,7 +65,7 @@ def _write_files(lines, folder):
 
 def test_parse_rules(odd_lines):
     rows = {i: r for i, r in enumerate(csv.parse_lines(odd_lines.orderBy("file_name", "line_no")).collect())}
-    assert len(rows) == 15
+    assert len(rows) == 16
     by_line = list(rows.values())
     assert by_line[0]["DEPARTURE_DELAY"] == 5 and by_line[0]["AIRLINE"] == "AA"
     assert by_line[2]["DEPARTURE_DELAY"] is None and by_line[2]["YEAR"] == 2021
@@ -79,6 +80,7 @@ def test_parse_rules(odd_lines):
     assert by_line[11]["YEAR"] is None and by_line[11]["AIRLINE"] == "AIRLINE"
     assert by_line[12]["TAIL_NUMBER"] == "NÄ1０"
     assert by_line[14]["DEPARTURE_DELAY"] == 2147483647 and by_line[14]["ARRIVAL_DELAY"] == -2147483648
+    assert by_line[15]["YEAR"] is None and by_line[15]["AIRLINE"] == "AA" and by_line[15]["MONTH"] == 1
 
 
 def test_malformed_reasons(odd_lines):
@@ -93,17 +95,17 @@ def test_malformed_reasons(odd_lines):
         ("a.csv", 14): "bad_integer",
     }
     kept = csv.drop_malformed(odd_lines)
-    assert kept.count() + len(got) == csv.raw_row_count(odd_lines).collect()[0][0] == 15
+    assert kept.count() + len(got) == csv.raw_row_count(odd_lines).collect()[0][0] == 16
 
 
 def test_drop_malformed_survives_column_pruning(odd_lines):
     kept = csv.drop_malformed(odd_lines)
-    assert kept.select("AIRLINE").count() == kept.count() == 8
+    assert kept.select("AIRLINE").count() == kept.count() == 9
 
 
 def test_header_check(odd_lines):
     got = {r["file_name"]: (r["header_ok"], r["data_rows"]) for r in csv.header_check(odd_lines).collect()}
-    assert got == {"a.csv": (True, 13), "b.csv": (False, 2), "c.csv": (True, 0)}
+    assert got == {"a.csv": (True, 13), "b.csv": (False, 3), "c.csv": (True, 0)}
 
 
 def test_sql_states_the_same_rules(odd_lines):
@@ -132,7 +134,7 @@ def test_file_reader_equals_line_parser(spark, odd_lines, tmp_dir):
     folder = _write_files(ODD_LINES, tmp_dir + "/landing")
     from_files = csv.read_flights(spark, folder)
     assert rows_of(from_files) == rows_of(csv.parse_lines(odd_lines))
-    assert from_files.count() == 15
+    assert from_files.count() == 16
 
 
 def test_file_reader_on_landed_data(spark, data_dir, tmp_dir):
@@ -153,7 +155,7 @@ def test_reader_never_infers(spark, tmp_dir):
 
 def test_quarantine_writes_both_outputs(spark, odd_lines, tmp_dir):
     malformed, landed = csv.quarantine(odd_lines, tmp_dir + "/out")
-    assert malformed.count() == 7 and landed.count() == 8
+    assert malformed.count() == 7 and landed.count() == 9
     assert malformed.columns == ["file_name", "line_no", "text", "reason"]
     assert landed.columns == FLIGHT_COLUMNS
     assert rows_of(landed) == rows_of(csv.drop_malformed(odd_lines))

@@ -51,7 +51,7 @@ def test_report_stream_with_restarts_equals_batch(spark, tmp_dir):
         _run(start)
     batch = jobs.full_report(spark, staged, tmp_dir + "/batch", keep_rows=True)
     assert rows_of(read_report_rows(spark, out)) == rows_of(batch.rows)
-    assert read_report_rows(spark, out).where("report = 'row_count'").collect()[0]["flight_count"] == 18
+    assert read_report_rows(spark, out).where("report = 'row_count'").collect()[0]["flight_count"] == 19
     for name in reports:
         assert os.path.exists(os.path.join(out, name, "_SUCCESS"))
 
@@ -96,3 +96,16 @@ def test_ingest_stream_lands_each_file_once(spark, tmp_dir):
     lines = spark.createDataFrame(LATE_LINES, "file_name string, line_no long, text string")
     assert rows_of(got) == rows_of(csv.parse_lines(lines))
     assert got.where((F.col("AIRLINE") == "DL") & (F.col("MONTH") == 1)).count() == 2
+
+
+def test_streams_refuse_output_inside_watched_folder(spark, tmp_dir):
+    import pytest
+
+    from contrail.streaming.reports import start_file_report_stream
+
+    watched = tmp_dir + "/incoming"
+    os.makedirs(watched)
+    with pytest.raises(ValueError):
+        start_file_report_stream(spark, watched, watched + "/reports", tmp_dir + "/ckpt", ["airline_stats"])
+    with pytest.raises(ValueError):
+        start_csv_ingest(spark, watched, tmp_dir + "/table", watched + "/ckpt")
