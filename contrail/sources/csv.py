@@ -113,13 +113,19 @@ def quarantine(lines: DataFrame, output_root: str) -> tuple[DataFrame, DataFrame
     Writes `<output_root>/malformed` (file_name, line_no, text, reason) and
     `<output_root>/flights` (typed rows of the good lines) as Parquet, and
     returns both read back. Each output is one pass that reads and parses the
-    lines; parsing is cheaper than writing and re-reading a parsed copy.
-    Both outputs are replaced whole.
+    lines (parsing is cheaper than writing and re-reading a parsed copy); the
+    two passes run as concurrent jobs. Both outputs are replaced whole.
     """
+    from contrail.sources.sinks import run_concurrently
+
     spark = lines.sparkSession
     root = output_root.rstrip("/")
-    malformed_lines(lines).write.mode("overwrite").parquet(f"{root}/malformed")
-    drop_malformed(lines).write.mode("overwrite").parquet(f"{root}/flights")
+    run_concurrently(
+        [
+            lambda: malformed_lines(lines).write.mode("overwrite").parquet(f"{root}/malformed"),
+            lambda: drop_malformed(lines).write.mode("overwrite").parquet(f"{root}/flights"),
+        ]
+    )
     return spark.read.parquet(f"{root}/malformed"), spark.read.parquet(f"{root}/flights")
 
 
