@@ -109,3 +109,36 @@ def test_streams_refuse_output_inside_watched_folder(spark, tmp_dir):
         start_file_report_stream(spark, watched, watched + "/reports", tmp_dir + "/ckpt", ["airline_stats"])
     with pytest.raises(ValueError):
         start_csv_ingest(spark, watched, tmp_dir + "/table", watched + "/ckpt")
+
+
+def test_stream_batch_failing_midway_is_replayed_exactly_once(spark, tmp_dir, monkeypatch):
+    import pytest
+
+    import contrail.streaming.reports as reports_module
+
+    staged = _write_files(LATE_LINES, tmp_dir + "/staged")
+    watched, out, ckpt = tmp_dir + "/incoming", tmp_dir + "/reports", tmp_dir + "/ckpt"
+    reports = ["airline_stats", "busy_routes"]
+    _arrive(staged, watched, ["a.csv", "b.csv", "c.csv", "d.csv"])
+    real_write = reports_module.write_report
+    calls = {"n": 0}
+
+    def failing_write(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise OSError("lost the writer")  # made up for the test: a failure inside a batch
+        return real_write(*args, **kwargs)
+
+    monkeypatch.setattr(reports_module, "write_report", failing_write)
+
+    def start():
+        stream = read_flight_stream(spark, watched, "csv", max_files_per_trigger=2)
+        return start_report_stream(stream, out, ckpt, reports)
+
+    query = start()
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    monkeypatch.setattr(reports_module, "write_report", real_write)
+    _run(start)
+    batch = jobs.optimized_report(spark, staged, tmp_dir + "/batch", keep_rows=True)
+    assert rows_of(read_report_rows(spark, out)) == rows_of(batch.rows)
