@@ -22,50 +22,62 @@ from contrail.sources import csv, sinks
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table `name` in the warehouse folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table `name` of the warehouse folder."""
     return spark.read.parquet(table_path(root, name))
 
 
 def flights(spark: SparkSession, root: str) -> DataFrame:
+    """The typed flight records, with the 31 columns in file order."""
     return jobs.load_flights(spark, table_path(root, "flights"), "parquet")
 
 
 def row_count(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the number of flight rows."""
     return aggregates.row_count(flights(spark, root))
 
 
 def airline_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Flights per airline code, as reported."""
     return aggregates.airline_counts(flights(spark, root))
 
 
 def avg_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Mean departure delay per airline code over its non-NULL delays."""
     return aggregates.avg_delay(flights(spark, root))
 
 
 def day_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Flights per stored weekday code."""
     return aggregates.day_counts(flights(spark, root))
 
 
 def airline_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Flight count and mean departure delay per airline code."""
     return aggregates.airline_stats(flights(spark, root))
 
 
 def route_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Flights per directed route."""
     return aggregates.route_counts(flights(spark, root))
 
 
 def sorted_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Every route with its rank, busiest first."""
     return topk.sorted_routes(flights(spark, root))
 
 
 def busy_routes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten busiest directed routes."""
     return topk.busy_routes(flights(spark, root), k=10)
 
 
 def partition_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Flights hash-partitioned by airline into 8 partitions; per code, rows and partitions used."""
     return layout.partition_report(flights(spark, root), ("AIRLINE",), n=8)
 
 
@@ -83,24 +95,29 @@ def cached_airline_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airline_stats_named(spark: SparkSession, root: str) -> DataFrame:
+    """airline_stats with the carrier name from the airlines list."""
     return lookup.airline_stats_named(flights(spark, root), table(spark, root, "airlines"))
 
 
 def busy_routes_named(spark: SparkSession, root: str) -> DataFrame:
+    """The ten busiest routes with origin and destination airport names."""
     return lookup.busy_routes_named(flights(spark, root), table(spark, root, "airports"), k=10)
 
 
 def unmatched_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Carrier and airport codes used by flights but missing from the lists."""
     return lookup.unmatched_codes(
         flights(spark, root), table(spark, root, "airlines"), table(spark, root, "airports")
     )
 
 
 def busy_routes_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate ten busiest routes from bounded per-task summaries."""
     return approx.busy_routes_approx(flights(spark, root), k=10)
 
 
 def distinct_routes_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct routes per airline code and overall."""
     return approx.distinct_routes_approx(flights(spark, root))
 
 
@@ -137,10 +154,12 @@ def optimized_report_parquet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_header_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed CSV file: whether its header names the schema, and its data rows."""
     return csv.header_check(table(spark, root, "flight_lines"))
 
 
 def csv_scan_dropmalformed(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of the landed CSV lines that fit the schema."""
     return csv.drop_malformed(table(spark, root, "flight_lines"))
 
 
@@ -160,20 +179,25 @@ AIRLINE_STATS_READ_BACK_SQL = (
 
 
 def airline_month_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code and month: flights, cancellations, diversions, mean delays."""
     return aggregates.airline_month_stats(flights(spark, root))
 
 
 def route_delay_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per route: flights, cancellation rate, mean delays."""
     return aggregates.route_delay_stats(flights(spark, root))
 
 
 def delay_cause_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code: late arrivals and minutes by delay cause."""
     return aggregates.delay_cause_totals(flights(spark, root))
 
 
 def weekday_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code: rows whose stored weekday disagrees with the date."""
     return quality.weekday_mismatches(flights(spark, root))
 
 
 def duplicate_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Records that occur more than once, with their number of copies."""
     return quality.duplicate_flights(flights(spark, root))
