@@ -30,7 +30,7 @@ from contrail.operators.summary import (
 from contrail.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from contrail.session import checkpoint_dir
 from contrail.sources.csv import read_flights
-from contrail.sources.sinks import refuse_nested_output, refuse_overwrite, run_concurrently, write_report
+from contrail.sources.sinks import refuse_overlap, run_concurrently, write_report
 
 BASE_REPORTS = ["airline_counts", "avg_delay", "day_counts"]
 OPTIMIZED_REPORTS = ["airline_stats", "busy_routes"]
@@ -70,6 +70,9 @@ def run_reports(
 ) -> ReportRun:
     """Count `flights` and write each named report under `output_root`.
 
+    The caller checks that output_root does not overlap the input (the jobs
+    below do, with refuse_overlap).
+
     `partitions` hash-partitions the per-airline reports by AIRLINE into that
     many part files, so each code lies in one file. busy_routes is written in
     rank order as one part file. With `keep_rows`, the reports are also
@@ -77,8 +80,6 @@ def run_reports(
     summary is released; it holds one row per group, not per flight.
     """
     started = time.time()
-    spark = flights.sparkSession
-    refuse_overwrite(spark, flights.inputFiles(), output_root)
     summary = flight_summary(flights, summary_sets(["row_count", *reports]))
     folders: dict[str, str] = {}
     with cached(summary) as kept:
@@ -95,7 +96,7 @@ def run_reports(
         run_concurrently(writes)
         rows = None
         if keep_rows:
-            checkpoint_dir(spark)
+            checkpoint_dir(flights.sparkSession)
             rows = stack_reports(kept, ["row_count", *reports], k).checkpoint(eager=True)
     return ReportRun(row_count=row_count, seconds=time.time() - started, folders=folders, rows=rows)
 
@@ -112,7 +113,7 @@ def base_report(
     keep_rows: bool = False,
 ) -> ReportRun:
     """Row count; flights and mean departure delay per airline; flights per weekday."""
-    refuse_nested_output(spark, _sources(source), output_root)
+    refuse_overlap(spark, _sources(source), output_root)
     return run_reports(
         load_flights(spark, source, fmt), output_root, BASE_REPORTS, keep_rows=keep_rows
     )
@@ -128,7 +129,7 @@ def optimized_report(
     keep_rows: bool = False,
 ) -> ReportRun:
     """Row count; per-airline count with mean delay; the k busiest routes (gzip)."""
-    refuse_nested_output(spark, _sources(source), output_root)
+    refuse_overlap(spark, _sources(source), output_root)
     return run_reports(
         load_flights(spark, source, fmt),
         output_root,
@@ -149,7 +150,7 @@ def full_report(
     keep_rows: bool = False,
 ) -> ReportRun:
     """All five reports of both jobs and the row count from one read."""
-    refuse_nested_output(spark, _sources(source), output_root)
+    refuse_overlap(spark, _sources(source), output_root)
     return run_reports(
         load_flights(spark, source, fmt),
         output_root,

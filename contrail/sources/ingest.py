@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.sources.csv import read_flights
-from contrail.sources.sinks import refuse_nested_output, refuse_overwrite
+from contrail.sources.sinks import refuse_overlap
 
 
 def ingest(spark: SparkSession, source: str | list[str], destination: str) -> DataFrame:
@@ -17,8 +17,7 @@ def ingest(spark: SparkSession, source: str | list[str], destination: str) -> Da
     finished. The source files are only read; a destination that holds any of
     them, or lies inside a source folder, is refused. Returns the landed table.
     """
-    refuse_nested_output(spark, [source] if isinstance(source, str) else source, destination)
+    refuse_overlap(spark, [source] if isinstance(source, str) else source, destination)
     flights = read_flights(spark, source)
-    refuse_overwrite(spark, flights.inputFiles(), destination)
     flights.write.mode("overwrite").parquet(destination)
     return spark.read.parquet(destination)

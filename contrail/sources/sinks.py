@@ -8,6 +8,7 @@ source files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote, urlsplit
@@ -43,16 +44,33 @@ def refuse_overwrite(spark: SparkSession, input_files: Iterable[str], target: st
             raise ValueError(f"refusing to replace {target}: it holds input file {f}")
 
 
-def refuse_nested_output(spark: SparkSession, sources: Iterable[str], target: str) -> None:
-    """Raise ValueError when `target` lies inside a source folder.
+_GLOB = re.compile(r"[*?\[{]")
 
-    Sources are read recursively, so reports written inside one would be read
-    as input by the next run.
+
+def _fixed_root(path: str) -> str:
+    """The folder above the first glob character of `path`, or `path` itself."""
+    m = _GLOB.search(path)
+    if not m:
+        return path
+    return path[: m.start()].rsplit("/", 1)[0] or "/"
+
+
+def refuse_overlap(spark: SparkSession, sources: Iterable[str], target: str) -> None:
+    """Raise ValueError when `target` holds a source or lies inside a source folder.
+
+    Replacing a folder that holds the input deletes the input; writing inside a
+    source folder makes the next recursive read take the output for input.
+    Compares the source roots (a glob source by its fixed leading folder), so
+    the check costs a few calls however many files the sources hold.
     """
     scheme, authority, folder = _location(qualify(spark, target))
     for source in sources:
-        s, a, path = _location(qualify(spark, source))
-        if (s, a) == (scheme, authority) and (folder + "/").startswith(path + "/"):
+        s, a, root = _location(qualify(spark, _fixed_root(source)))
+        if (s, a) != (scheme, authority):
+            continue
+        if (root + "/").startswith(folder + "/"):
+            raise ValueError(f"refusing to replace {target}: it holds the input {source}")
+        if (folder + "/").startswith(root + "/"):
             raise ValueError(f"refusing to write {target}: it lies inside the input {source}")
 
 

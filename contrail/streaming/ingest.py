@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.sources.sinks import refuse_nested_output
+from contrail.sources.sinks import refuse_overlap
 from contrail.streaming.reports import read_flight_stream
 
 
@@ -27,7 +27,7 @@ def start_csv_ingest(
     A table or checkpoint folder inside the watched folder is refused.
     """
     for target in (table_path, checkpoint_location):
-        refuse_nested_output(spark, [source_dir], target)
+        refuse_overlap(spark, [source_dir], target)
     flights = read_flight_stream(spark, source_dir, "csv", max_files_per_trigger, options)
     return (
         flights.writeStream.format("parquet")

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.operators.summary import flight_summary, report_from_summary, stack_reports, summary_sets
 from contrail.plans.jobs import GZIP_REPORTS
 from contrail.schema import FLIGHT_SCHEMA, STACKED_SCHEMA
-from contrail.sources.sinks import refuse_nested_output, run_concurrently, write_report
+from contrail.sources.sinks import refuse_overlap, run_concurrently, write_report
 
 
 def read_flight_stream(
@@ -137,6 +137,6 @@ def start_file_report_stream(
     stream would read its own output back as flights.
     """
     for target in (output_root, checkpoint_location):
-        refuse_nested_output(spark, [source_dir], target)
+        refuse_overlap(spark, [source_dir], target)
     flights = read_flight_stream(spark, source_dir, fmt, max_files_per_trigger, options)
     return start_report_stream(flights, output_root, checkpoint_location, reports, k, write_csv, trigger)
