@@ -80,17 +80,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Adds the 31 typed columns and `reason` to file_name, line_no and text. The
     typed parse flags a line when its field count is off or an integer field
-    fails; a text-only parse of the same line flags only a wrong field count,
-    which tells the two reasons apart.
+    fails. Only for a flagged line, a text-only parse of the same line tells the
+    two apart: it flags nothing but a wrong field count.
     """
-    data = data_lines(lines)
-    typed = _parsed(data, _TYPED_WITH_CORRUPT, "_t")
-    both = _parsed(typed, _TEXT_WITH_CORRUPT, "_s")
-    reason = (
-        F.when(F.col("_s")[CORRUPT_COLUMN].isNotNull(), F.lit("field_count"))
-        .when(F.col("_t")[CORRUPT_COLUMN].isNotNull(), F.lit("bad_integer"))
+    typed = _parsed(data_lines(lines), _TYPED_WITH_CORRUPT, "_t")
+    flagged = F.col("_t")[CORRUPT_COLUMN].isNotNull()
+    count_off = F.from_csv(F.col("text"), _TEXT_WITH_CORRUPT.simpleString(), _PARSE_OPTIONS)[CORRUPT_COLUMN]
+    reason = F.when(
+        flagged,
+        F.when(count_off.isNotNull(), F.lit("field_count")).otherwise(F.lit("bad_integer")),
     )
-    return both.select(
+    return typed.select(
         *LINE_COLUMNS,
         *[F.col("_t")[c].alias(c) for c in FLIGHT_COLUMNS],
         reason.alias("reason"),
@@ -103,8 +103,15 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def drop_malformed(lines: DataFrame) -> DataFrame:
-    """Typed rows of the data lines that are not malformed; repeats stay."""
-    return classify_lines(lines).where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS)
+    """Typed rows of the data lines that are not malformed; repeats stay.
+
+    One parse per line: a line is good exactly when the typed parse flags
+    nothing.
+    """
+    typed = _parsed(data_lines(lines), _TYPED_WITH_CORRUPT, "_t")
+    return typed.where(F.col("_t")[CORRUPT_COLUMN].isNull()).select(
+        *[F.col("_t")[c].alias(c) for c in FLIGHT_COLUMNS]
+    )
 
 
 def quarantine(lines: DataFrame, output_root: str) -> tuple[DataFrame, DataFrame]:
