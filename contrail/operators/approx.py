@@ -69,29 +69,38 @@ def busy_routes_approx(flights: DataFrame, k: int = 10, counters: int = 2000) ->
     return routes.orderBy(*route_order()).limit(k)
 
 
-def distinct_routes_approx(flights: DataFrame, lg_config_k: int = 16) -> DataFrame:
+def distinct_routes_approx(flights: DataFrame, lg_config_k: int = 16, salts: int = 64) -> DataFrame:
     """Estimated number of distinct directed routes per airline code and overall.
 
     Rows whose origin or destination is NULL have no route. Columns: scope
     ('airline' or 'all'), AIRLINE (NULL on the 'all' row), n_routes.
 
     One grouping-sets aggregate builds a sketch per airline and one over all
-    rows, so the flights are read once and only partial sketches are shuffled. `lg_config_k` is log2 of the sketch's
-    bucket count: 16 gives about 0.4% relative standard error in 32 KiB per
-    sketch.
+    rows, so the flights are read once. Every scan task contributes a partial
+    sketch per group, so a group seen by all tasks (the overall row, or a
+    carrier with a third of the rows) would send every one of them to a single
+    task. The sketches are therefore merged in two steps: by group and one of
+    `salts` buckets of input partitions, then the `salts` partial sketches of a
+    group. `lg_config_k` is log2 of the sketch's bucket count: 16 gives about
+    0.4% relative standard error in 32 KiB per sketch.
     """
     both = F.col("ORIGIN_AIRPORT").isNotNull() & F.col("DESTINATION_AIRPORT").isNotNull()
     # A 64-bit hash of the pair stands for the route; two routes collide with
     # probability about n^2 / 2^65, far below the sketch's own error.
     route = F.when(both, F.xxhash64(*[F.col(c) for c in ROUTE_KEYS]))
-    grouped = flights.select("AIRLINE", route.alias("_route")).groupingSets(
-        [[F.col("AIRLINE")], []], "AIRLINE"
+    salted = flights.select(
+        "AIRLINE",
+        route.alias("_route"),
+        (F.spark_partition_id() % salts).alias("_salt"),
     )
-    sketches = grouped.agg(
+    partial = salted.groupingSets(
+        [[F.col("AIRLINE"), F.col("_salt")], [F.col("_salt")]], "AIRLINE", "_salt"
+    ).agg(
         F.hll_sketch_agg("_route", lg_config_k).alias("_sketch"),
         F.grouping_id().alias("_gid"),
     )
-    return sketches.select(
+    merged = partial.groupBy("_gid", "AIRLINE").agg(F.hll_union_agg("_sketch").alias("_sketch"))
+    return merged.select(
         F.when(F.col("_gid") == 0, F.lit("airline")).otherwise(F.lit("all")).alias("scope"),
         "AIRLINE",
         F.hll_sketch_estimate("_sketch").cast("long").alias("n_routes"),
