@@ -80,7 +80,13 @@ def run_reports(
     summary is released; it holds one row per group, not per flight.
     """
     started = time.time()
-    summary = flight_summary(flights, summary_sets(["row_count", *reports]))
+    spark = flights.sparkSession
+    # The kept summary has one row per group. Adaptive execution does not
+    # shrink a cached plan's partitions, so cap them at the cluster's cores:
+    # the final aggregate keeps full parallelism, and each small report write
+    # does not start a task per shuffle partition.
+    width = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    summary = flight_summary(flights, summary_sets(["row_count", *reports])).coalesce(max(1, width))
     folders: dict[str, str] = {}
     with cached(summary) as kept:
         row_count = int(report_from_summary(kept, "row_count").collect()[0]["row_count"])
@@ -96,7 +102,7 @@ def run_reports(
         run_concurrently(writes)
         rows = None
         if keep_rows:
-            checkpoint_dir(flights.sparkSession)
+            checkpoint_dir(spark)
             rows = stack_reports(kept, ["row_count", *reports], k).checkpoint(eager=True)
     return ReportRun(row_count=row_count, seconds=time.time() - started, folders=folders, rows=rows)
 

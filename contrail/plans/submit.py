@@ -57,6 +57,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
 def main(argv: list[str] | None = None) -> dict:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName(f"contrail-{args.job}").getOrCreate()
+    spark.sparkContext.setLogLevel("WARN")
     summary = run(spark, args)
     line = json.dumps(summary)
     print(line)
