@@ -43,7 +43,11 @@ def with_position(
     equal rows are arbitrary.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit count: adaptive execution must not regroup the partitions,
+    # since both branches below number them. By default, one per core.
+    n = partitions or max(
+        1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    )
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     ordered = ranged.sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
     # Both branches read the same range exchange, which Spark runs once and reuses.
