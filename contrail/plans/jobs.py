@@ -29,7 +29,7 @@ from contrail.operators.summary import (
 )
 from contrail.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from contrail.session import checkpoint_dir
-from contrail.sources.csv import read_flights
+from contrail.sources.csv import parse_lines, read_flights
 from contrail.sources.sinks import refuse_overlap, run_concurrently, write_report
 
 BASE_REPORTS = ["airline_counts", "avg_delay", "day_counts"]
@@ -48,9 +48,13 @@ class ReportRun:
 
 
 def load_flights(spark: SparkSession, source: str | list[str], fmt: str = "csv") -> DataFrame:
-    """Flights from CSV files ('csv') or a landed typed table ('parquet')."""
+    """Flights from CSV files ('csv'), a landed typed table ('parquet'), or a
+    Parquet table of landed CSV lines with file_name, line_no and text ('lines')."""
     if fmt == "csv":
         return read_flights(spark, source)
+    if fmt == "lines":
+        lines = spark.read.parquet(*([source] if isinstance(source, str) else source))
+        return parse_lines(lines)
     if fmt == "parquet":
         flights = spark.read.parquet(*([source] if isinstance(source, str) else source))
         missing = [c for c in FLIGHT_COLUMNS if c not in flights.columns]

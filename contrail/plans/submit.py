@@ -29,7 +29,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("job", choices=["base", "optimized", "full", "ingest"])
     parser.add_argument("--input", required=True, nargs="+", help="CSV files or folders, or a Parquet table")
     parser.add_argument("--output", required=True, help="report root, or the table to land")
-    parser.add_argument("--format", default="csv", choices=["csv", "parquet"])
+    parser.add_argument("--format", default="csv", choices=["csv", "parquet", "lines"])
     parser.add_argument("--partitions", type=int, default=8, help="part files of the per-airline report; 0 for none")
     parser.add_argument("--k", type=int, default=10, help="number of busiest routes")
     parser.add_argument("--log", help="file to write the JSON summary to")
