@@ -96,19 +96,19 @@ def run_reports(
         row_count = int(report_from_summary(kept, "row_count").collect()[0]["row_count"])
         writes = []
         for report in reports:
-            rows = report_from_summary(kept, report, k)
-            if partitions and "AIRLINE" in rows.columns:
-                rows = rows.repartition(partitions, "AIRLINE")
+            report_rows = report_from_summary(kept, report, k)
+            if partitions and "AIRLINE" in report_rows.columns:
+                report_rows = report_rows.repartition(partitions, "AIRLINE")
             path = f"{output_root.rstrip('/')}/{report}"
             codec = "gzip" if report in GZIP_REPORTS else None
-            writes.append(lambda rows=rows, path=path, codec=codec: write_report(rows, path, codec, []))
+            writes.append(lambda df=report_rows, path=path, codec=codec: write_report(df, path, codec, []))
             folders[report] = path
         run_concurrently(writes)
-        rows = None
+        stacked = None
         if keep_rows:
             checkpoint_dir(spark)
-            rows = stack_reports(kept, ["row_count", *reports], k).checkpoint(eager=True)
-    return ReportRun(row_count=row_count, seconds=time.time() - started, folders=folders, rows=rows)
+            stacked = stack_reports(kept, ["row_count", *reports], k).checkpoint(eager=True)
+    return ReportRun(row_count=row_count, seconds=time.time() - started, folders=folders, rows=stacked)
 
 
 def _sources(source: str | list[str]) -> list[str]:
