@@ -54,3 +54,15 @@ def test_distinct_routes_reads_flights_once(spark, data_dir):
     plan = _plan(approx.distinct_routes_approx(_flights(spark, data_dir)))
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
+
+
+def test_aggregate_over_key_partitioned_cache_needs_no_exchange(spark, data_dir):
+    from contrail.operators import layout
+
+    laid_out = layout.partition_by_key(_flights(spark, data_dir).select("AIRLINE", "DEPARTURE_DELAY"))
+    with layout.cached(laid_out) as kept:
+        kept.count()
+        plan = _plan(aggregates.airline_stats(kept))
+    final = plan.split("== Initial Plan ==")[0]
+    assert "InMemoryTableScan" in final
+    assert "Exchange" not in final.split("InMemoryTableScan")[0]
