@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.schema import CORRUPT_COLUMN, FLIGHT_COLUMNS, FLIGHT_HEADER, FLIGHT_SCHEMA
+from contrail.schema import CORRUPT_COLUMN, FLIGHT_COLUMNS, FLIGHT_HEADER, FLIGHT_SCHEMA, STRING_COLUMNS
 from contrail.sources.sinks import run_concurrently
 
 LINE_COLUMNS = ["file_name", "line_no", "text"]
@@ -172,8 +172,6 @@ def _parsed_lines_sql() -> str:
 
     Columns: file_name, line_no, text, the 31 typed flight columns and reason.
     """
-    from contrail.schema import STRING_COLUMNS
-
     # Every field, the first included, follows a comma once the line gets a
     # leading one; no match is empty, so none is skipped.
     split = "regexp_extract_all(',' || text, ',(\"[^\"]*\"|[^,]*)', 1)"
