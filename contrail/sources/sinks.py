@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote, urlsplit
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -101,18 +101,33 @@ def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
-def run_concurrently(writes: list[Callable[[], object]], max_workers: int = 8) -> None:
+def run_concurrently(writes: list[Callable[[], object]]) -> None:
     """Run independent writes as concurrent Spark jobs; raise the first error after all end.
 
     Writes of several small reports from one kept table are mostly job
     start-up; submitting them together lets their tasks share the executors.
+    Each thread carries the caller's Spark job properties (job group,
+    description), so cancelling the caller's jobs also cancels the writes.
     """
     if len(writes) <= 1:
         for write in writes:
             write()
         return
-    with ThreadPoolExecutor(max_workers=min(max_workers, len(writes))) as pool:
-        futures = [pool.submit(write) for write in writes]
-    errors = [f.exception() for f in futures if f.exception() is not None]
+    errors: list[BaseException] = []
+
+    def guarded(write: Callable[[], object]) -> Callable[[], None]:
+        def run() -> None:
+            try:
+                write()
+            except BaseException as e:
+                errors.append(e)
+
+        return run
+
+    threads = [InheritableThread(target=guarded(write)) for write in writes]
+    for thread in threads:
+        thread.start()
+    for thread in threads:
+        thread.join()
     if errors:
         raise errors[0]
