@@ -127,6 +127,32 @@ def route_delay_stats(flights: DataFrame) -> DataFrame:
     )
 
 
+def cancellation_reasons(flights: DataFrame) -> DataFrame:
+    """Per airline code and stored cancellation reason: cancelled flights and their share.
+
+    Counts rows with CANCELLED = 1; the reason is taken as stored (A carrier,
+    B weather, C air system, D security), NULL when the carrier gave none.
+    share is the count divided by all flights of the airline code. The
+    cancelled rows are filtered before aggregating; the two small aggregates
+    (one row per code and reason, one per code) are then joined, NULL code
+    matching NULL.
+    """
+    cancelled = (
+        flights.where(F.col("CANCELLED") == 1)
+        .groupBy("AIRLINE", "CANCELLATION_REASON")
+        .agg(F.count(F.lit(1)).alias("cancelled"))
+        .alias("c")
+    )
+    totals = airline_counts(flights).alias("t")
+    joined = cancelled.join(totals, F.col("c.AIRLINE").eqNullSafe(F.col("t.AIRLINE")))
+    return joined.select(
+        F.col("c.AIRLINE").alias("AIRLINE"),
+        F.col("c.CANCELLATION_REASON").alias("CANCELLATION_REASON"),
+        F.col("c.cancelled").alias("cancelled"),
+        (F.col("c.cancelled") / F.col("t.flight_count")).alias("share"),
+    )
+
+
 DELAY_CAUSES = [
     "AIR_SYSTEM_DELAY", "SECURITY_DELAY", "AIRLINE_DELAY", "LATE_AIRCRAFT_DELAY", "WEATHER_DELAY",
 ]
@@ -171,3 +197,12 @@ ROUTE_DELAY_STATS_SQL = (
     " CAST(SUM(ARRIVAL_DELAY) AS DOUBLE) / NULLIF(COUNT(ARRIVAL_DELAY), 0) AS avg_arrival_delay"
     " FROM flights GROUP BY ORIGIN_AIRPORT, DESTINATION_AIRPORT"
 )
+
+CANCELLATION_REASONS_SQL = (
+    "SELECT c.AIRLINE, c.CANCELLATION_REASON, c.cancelled,"
+    " CAST(c.cancelled AS DOUBLE) / t.n AS share FROM"
+    " (SELECT AIRLINE, CANCELLATION_REASON, COUNT(*) AS cancelled FROM flights WHERE CANCELLED = 1"
+    " GROUP BY AIRLINE, CANCELLATION_REASON) c"
+    " JOIN (SELECT AIRLINE, COUNT(*) AS n FROM flights GROUP BY AIRLINE) t"
+    " ON c.AIRLINE IS NOT DISTINCT FROM t.AIRLINE"
+)

@@ -188,6 +188,11 @@ def route_delay_stats(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.route_delay_stats(flights(spark, root))
 
 
+def cancellation_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code and cancellation reason: cancelled flights and their share."""
+    return aggregates.cancellation_reasons(flights(spark, root))
+
+
 def delay_cause_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per airline code: late arrivals and minutes by delay cause."""
     return aggregates.delay_cause_totals(flights(spark, root))

@@ -54,6 +54,14 @@ def test_month_stats_and_causes_small(spark):
     assert month["cancellation_rate"] == 0.25
     assert month["avg_departure_delay"] == pytest.approx(32 / 3)
     assert month["avg_arrival_delay"] == 17.5
+    reasons = aggregates.cancellation_reasons(flights_from(spark, rows + [
+        dict(AIRLINE="AA", CANCELLED=1, CANCELLATION_REASON="B"),
+        dict(AIRLINE=None, CANCELLED=1, CANCELLATION_REASON=None),
+        dict(AIRLINE=None, CANCELLED=0),
+    ])).collect()
+    assert sorted((r[0] or "", r[1] or "", r[2], r[3]) for r in reasons) == [
+        ("", "", 1, 0.5), ("AA", "", 1, 0.2), ("AA", "B", 1, 0.2)
+    ]
     causes = aggregates.delay_cause_totals(df).collect()[0]
     assert causes["delayed_arrivals"] == 2
     assert (causes["airline_delay"], causes["weather_delay"], causes["late_aircraft_delay"]) == (15, 5, 15)

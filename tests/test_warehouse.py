@@ -34,6 +34,7 @@ CASES = {
     "airline_month_stats": aggregates.AIRLINE_MONTH_STATS_SQL,
     "route_delay_stats": aggregates.ROUTE_DELAY_STATS_SQL,
     "delay_cause_totals": aggregates.DELAY_CAUSE_TOTALS_SQL,
+    "cancellation_reasons": aggregates.CANCELLATION_REASONS_SQL,
     "weekday_mismatches": quality.WEEKDAY_MISMATCHES_SQL,
     "duplicate_flights": quality.DUPLICATE_FLIGHTS_SQL,
 }
