@@ -60,12 +60,12 @@ def _writer(output_root: str, reports: list[str], k: int, write_csv: bool):
     root = output_root.rstrip("/")
 
     def write(summary: DataFrame, batch_id: int) -> None:
-        # Several writes read the batch's summary; keep it and fill it before
-        # they start, so the stateful step runs once per batch.
-        kept = summary.persist() if write_csv else summary
+        # Every write (and each part of the stacked rows) reads the batch's
+        # summary; keep it and fill it first, so the stateful step runs once
+        # per batch. It holds one row per group.
+        kept = summary.persist()
         try:
-            if write_csv:
-                kept.count()
+            kept.count()
             writes = [
                 lambda: stack_reports(kept, ["row_count", *reports], k)
                 .write.mode("overwrite")
@@ -79,8 +79,7 @@ def _writer(output_root: str, reports: list[str], k: int, write_csv: bool):
                     writes.append(lambda rows=rows, path=path, codec=codec: write_report(rows, path, codec, []))
             run_concurrently(writes)
         finally:
-            if write_csv:
-                kept.unpersist()
+            kept.unpersist()
 
     return write
 
