@@ -95,16 +95,14 @@ def report_from_summary(summary: DataFrame, report: str, k: int = 10) -> DataFra
     raise ValueError(f"unknown report {report!r}")
 
 
-def stack_reports(summary: DataFrame, reports: Iterable[str], k: int = 10) -> DataFrame:
-    """Several reports in one table, one row per report row.
+def stack_frames(parts: dict[str, DataFrame]) -> DataFrame:
+    """Stack report DataFrames by name into the common report layout.
 
-    Columns: report, AIRLINE, DAY_OF_WEEK, ORIGIN_AIRPORT, DESTINATION_AIRPORT,
-    flight_count, avg_delay. Each report fills its keys and measures; the other
-    columns are NULL. 'row_count' carries the count in flight_count.
+    Each part keeps its own key and measure columns; 'row_count' carries its
+    count in flight_count. Columns a part lacks are NULL.
     """
-    parts = []
-    for report in reports:
-        part = report_from_summary(summary, report, k)
+    stacked = None
+    for report, part in parts.items():
         if report == "row_count":
             part = part.withColumnRenamed("row_count", "flight_count")
         cols = []
@@ -115,10 +113,18 @@ def stack_reports(summary: DataFrame, reports: Iterable[str], k: int = 10) -> Da
                 cols.append(F.col(c))
             else:
                 cols.append(F.lit(None).alias(c))
-        parts.append(part.select(*cols))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+        part = part.select(*cols)
+        stacked = part if stacked is None else stacked.unionByName(part)
     return stacked.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in STACKED_SCHEMA.fields]
     )
+
+
+def stack_reports(summary: DataFrame, reports: Iterable[str], k: int = 10) -> DataFrame:
+    """Several reports from one summary in one table, one row per report row.
+
+    Columns: report, AIRLINE, DAY_OF_WEEK, ORIGIN_AIRPORT, DESTINATION_AIRPORT,
+    flight_count, avg_delay. Each report fills its keys and measures; the other
+    columns are NULL. 'row_count' carries the count in flight_count.
+    """
+    return stack_frames({report: report_from_summary(summary, report, k) for report in reports})

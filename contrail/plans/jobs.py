@@ -20,10 +20,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.layout import cached
+from contrail.operators.aggregates import airline_stats
+from contrail.operators.layout import cached, partition_by_key
+from contrail.operators.topk import busy_routes
 from contrail.operators.summary import (
     flight_summary,
     report_from_summary,
+    stack_frames,
     stack_reports,
     summary_sets,
 )
@@ -129,6 +132,45 @@ def base_report(
     )
 
 
+def run_keyed_reports(
+    flights: DataFrame,
+    output_root: str,
+    partitions: int = 8,
+    k: int = 10,
+    keep_rows: bool = False,
+) -> ReportRun:
+    """The optimized job's reports over a copy of the flights kept in key layout.
+
+    The four columns the reports read are hash-partitioned by AIRLINE into
+    `partitions` partitions and kept (spilling to disk), the kept copy is
+    filled with the row count, and airline_stats is computed on it without
+    another exchange. Every fact row is shuffled and each carrier's rows land
+    in one task, so this layout is for comparing with the summary plan
+    (run_reports), not for large or skewed inputs.
+    """
+    started = time.time()
+    spark = flights.sparkSession
+    needed = flights.select("AIRLINE", "DEPARTURE_DELAY", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
+    folders = {r: f"{output_root.rstrip('/')}/{r}" for r in OPTIMIZED_REPORTS}
+    with cached(partition_by_key(needed, ("AIRLINE",), partitions)) as kept:
+        row_count = kept.count()
+        stats = airline_stats(kept)
+        top = busy_routes(kept, k)
+        run_concurrently(
+            [
+                lambda: write_report(stats, folders["airline_stats"], "gzip", []),
+                lambda: write_report(top, folders["busy_routes"], "gzip", []),
+            ]
+        )
+        stacked = None
+        if keep_rows:
+            checkpoint_dir(spark)
+            count_row = spark.createDataFrame([(row_count,)], "row_count BIGINT")
+            parts = {"row_count": count_row, "airline_stats": stats, "busy_routes": top}
+            stacked = stack_frames(parts).checkpoint(eager=True)
+    return ReportRun(row_count=row_count, seconds=time.time() - started, folders=folders, rows=stacked)
+
+
 def optimized_report(
     spark: SparkSession,
     source: str | list[str],
@@ -137,9 +179,21 @@ def optimized_report(
     k: int = 10,
     fmt: str = "csv",
     keep_rows: bool = False,
+    layout: str = "summary",
 ) -> ReportRun:
-    """Row count; per-airline count with mean delay; the k busiest routes (gzip)."""
+    """Row count; per-airline count with mean delay; the k busiest routes (gzip).
+
+    layout='summary' (the default) reads the input once into a grouping-sets
+    summary (run_reports). layout='keyed' keeps the facts hash-partitioned by
+    carrier instead (run_keyed_reports), for comparison.
+    """
     refuse_overlap(spark, _sources(source), output_root)
+    if layout == "keyed":
+        return run_keyed_reports(
+            load_flights(spark, source, fmt), output_root, partitions or 8, k, keep_rows
+        )
+    if layout != "summary":
+        raise ValueError(f"unknown layout {layout!r}")
     return run_reports(
         load_flights(spark, source, fmt),
         output_root,

@@ -32,6 +32,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--format", default="csv", choices=["csv", "parquet", "lines"])
     parser.add_argument("--partitions", type=int, default=8, help="part files of the per-airline report; 0 for none")
     parser.add_argument("--k", type=int, default=10, help="number of busiest routes")
+    parser.add_argument("--layout", default="summary", choices=["summary", "keyed"],
+                        help="optimized job: one grouping-sets summary, or facts kept by carrier")
     parser.add_argument("--log", help="file to write the JSON summary to")
     return parser.parse_args(argv)
 
@@ -47,7 +49,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     if args.job == "base":
         result = jobs.base_report(spark, source, args.output, fmt=args.format)
     elif args.job == "optimized":
-        result = jobs.optimized_report(spark, source, args.output, partitions, args.k, fmt=args.format)
+        result = jobs.optimized_report(
+            spark, source, args.output, partitions, args.k, fmt=args.format, layout=args.layout
+        )
     else:
         result = jobs.full_report(spark, source, args.output, partitions, args.k, fmt=args.format)
     return {"job": args.job, "row_count": result.row_count, "seconds": round(result.seconds, 3),
