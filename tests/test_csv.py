@@ -159,3 +159,14 @@ def test_quarantine_writes_both_outputs(spark, odd_lines, tmp_dir):
     assert malformed.columns == ["file_name", "line_no", "text", "reason"]
     assert landed.columns == FLIGHT_COLUMNS
     assert rows_of(landed) == rows_of(csv.drop_malformed(odd_lines))
+
+
+def test_reader_options_pass_through(spark, tmp_dir):
+    import pytest
+
+    folder = _write_files(ODD_LINES, tmp_dir + "/landing")
+    permissive = csv.read_flights(spark, folder)
+    assert permissive.count() == 16
+    strict = csv.read_flights(spark, folder, mode="FAILFAST")
+    with pytest.raises(Exception):
+        strict.collect()
