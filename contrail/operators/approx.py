@@ -8,8 +8,9 @@ added up. Every estimate is a lower bound that is short of the true count by at
 most N / (counters + 1), where N is the number of rows.
 
 distinct_routes_approx counts distinct routes with HyperLogLog sketches
-(Spark's hll_sketch_agg), one per airline and one overall, from a single
-grouping-sets aggregate.
+(Spark's hll_sketch_agg), one per airline and one overall, from one read of
+the flights; partial sketches are merged in two salted steps so that no group
+gathers every task's sketch in one task.
 """
 
 from __future__ import annotations
