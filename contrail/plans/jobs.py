@@ -8,8 +8,9 @@ Each job reads its input once into a grouping-sets summary (see
 contrail.operators.summary): the fact rows are combined inside the scan tasks
 and only partial aggregates are shuffled. The summary, one row per group, is
 kept while the report folders are written from it and released afterwards,
-also on failure. A job replaces only its own report folders, refuses an output
-root that holds its input, returns the row count and raises every error.
+also on failure. Report folders are written as concurrent jobs. A job replaces
+only its own report folders, refuses an output root that holds its input or
+lies inside it, returns the row count and raises every error.
 """
 
 from __future__ import annotations
