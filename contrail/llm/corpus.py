@@ -13,7 +13,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import contamination, mixing, quality, simhash, token_files
+from contrail.llm import contamination, licenses, mixing, pii, quality, sharding, simhash, token_files, url_filter
 from contrail.session import scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -94,3 +94,42 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.apply_quality_rules(docs, quality.MEASURES).select("doc_id", "quality.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select("doc_id", *quality.MEASURES, failed.alias("base_failed"), "kept")
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each licence notice in a document: its name, place in words and completeness."""
+    found = licenses.find_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.explode("licenses").alias("found")).select("doc_id", "found.*")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its shard of eight, by near-equal bytes, and its slot in the shard."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return sharding.shard_documents(docs, 8).select(
+        "doc_id",
+        sharding.text_size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.col("shard").cast("int"),
+        F.col("slot").cast("long"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: host and path of its URL, the rule that covers it, and whether to allow or block it."""
+    return url_filter.judge_urls(_table(spark, folder, "pages").select("page_id", "url")).drop("url")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many e-mail addresses, IP addresses, card and phone numbers it holds, and where.
+
+    base_sha256 is a checksum of the spans of these four kinds; spans lists all kinds.
+    """
+    found = pii.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    spans, base = F.col("personal_data"), ("email", "ip", "card", "phone")
+    counts = [F.size(F.filter(spans, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in base]
+    of_base = F.filter(spans, lambda s: s.kind.isin(*base))
+    return found.select(
+        "doc_id", *counts, F.sha2(pii.joined(of_base), 256).alias("base_sha256"), pii.joined(spans).alias("spans")
+    )
