@@ -151,14 +151,15 @@ def _last_parts(parts: dict[int, tuple[int, int]], words: int) -> tuple[int, int
     """The parts [low, high) in which a share of `words` ends, and the words to draw there."""
     if not words:
         return 0, 0, 0
-    high, left = 0, words
-    while left > 0:
-        left -= parts.get(high, (0, 0))[1]
-        high += 1
-    low, n = high, 0
-    while low and n < LAST_DOCUMENTS:
-        low -= 1
-        n += parts.get(low, (0, 0))[0]
+    low, left = 0, words
+    while left > parts.get(low, (0, 0))[1]:
+        left -= parts.get(low, (0, 0))[1]
+        low += 1
+    high, n = low, 0
+    while n < LAST_DOCUMENTS and (low, high) != (0, PARTS):
+        at = high if high < PARTS else low - 1
+        low, high = min(low, at), max(high, at + 1)
+        n += parts.get(at, (0, 0))[0]
     return low, high, words - sum(parts.get(i, (0, 0))[1] for i in range(low))
 
 
