@@ -128,8 +128,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """
     found = pii.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
     spans, base = F.col("personal_data"), ("email", "ip", "card", "phone")
-    counts = [F.size(F.filter(spans, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in base]
     of_base = F.filter(spans, lambda s: s.kind.isin(*base))
+    kinds = F.transform(spans, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
     return found.select(
         "doc_id", *counts, F.sha2(pii.joined(of_base), 256).alias("base_sha256"), pii.joined(spans).alias("spans")
     )
