@@ -17,7 +17,9 @@ any range without the rest.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -28,8 +30,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BLOCK_IDS = 1 << 18
-#: Encodings of single words that a task keeps.
-KNOWN_WORDS = 400_000
+#: A Python worker remembers the encodings of up to twice so many words.
+KNOWN_WORDS = 250_000
 
 _BLOCK = pa.schema(
     [
@@ -76,7 +78,7 @@ def write_token_files(
     bits = max(1, (size - 1).bit_length())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(Tokenizer.from_str(shared.value), drops_white_space)
+        encode = _encoder(shared.value, drops_white_space)
         end = np.array([end_id], "<u4").tobytes()
         shard, first = TaskContext.get().partitionId(), 0
         doc_ids, ends, ids, n = [], [], [], 0
@@ -105,8 +107,11 @@ def write_token_files(
     ordered.mapInArrow(blocks, _BLOCK_DDL).write.parquet(path)
 
 
-def _encoder(tokenizer: Tokenizer, drops_white_space: bool):
+@lru_cache(maxsize=1)  # a worker runs many tasks
+def _encoder(definition: str, drops_white_space: bool):
     """A function from a text's bytes to its ids as little-endian 32-bit integers."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps the cores busy
+    tokenizer = Tokenizer.from_str(definition)
 
     def ids_of(raws: list[bytes]) -> list[bytes]:
         texts = [raw.decode("utf-8", "replace") for raw in raws]
@@ -115,14 +120,19 @@ def _encoder(tokenizer: Tokenizer, drops_white_space: bool):
     if not drops_white_space:
         return lambda raw: ids_of([raw])[0]
     known: dict[bytes, bytes] = {}
+    older: dict[bytes, bytes] = {}
 
     def encode(raw: bytes) -> bytes:
+        nonlocal known, older
         words = raw.split()
-        if new := list(set(words).difference(known)):
-            if len(known) + len(new) > KNOWN_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, ids_of(new)))
+        new = set(words).difference(known)
+        if new and len(known) + len(new) > KNOWN_WORDS:
+            older, known, new = known, {}, set(words)
+        if new:
+            known.update((word, older[word]) for word in new if word in older)
+            new = list(new.difference(known))
+            for at in range(0, len(new), 1000):
+                known.update(zip(new[at : at + 1000], ids_of(new[at : at + 1000])))
         return b"".join(map(known.__getitem__, words))
 
     return encode
