@@ -18,6 +18,7 @@ any range without the rest.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -31,7 +32,7 @@ from tokenizers import Tokenizer
 
 BLOCK_IDS = 1 << 18
 #: A Python worker remembers the encodings of up to twice so many words.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 400_000
 
 _BLOCK = pa.schema(
     [
@@ -115,7 +116,8 @@ def _encoder(definition: str, drops_white_space: bool):
 
     def ids_of(raws: list[bytes]) -> list[bytes]:
         texts = [raw.decode("utf-8", "replace") for raw in raws]
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in encodings]
 
     if not drops_white_space:
         return lambda raw: ids_of([raw])[0]
