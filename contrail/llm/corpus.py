@@ -104,12 +104,19 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its shard of eight, by near-equal bytes, and its slot in the shard."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return sharding.shard_documents(docs, 8).select(
+    # Measured first, so that no text is moved.
+    docs = _table(spark, folder, "documents").select(
         "doc_id",
+        "text",
         sharding.text_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
+    )
+    return sharding.shard_documents(docs, 8).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        "law",
         F.col("shard").cast("int"),
         F.col("slot").cast("long"),
         F.lit(None).cast("int").alias("grown_shard"),
