@@ -53,22 +53,15 @@ def reply_order(messages: DataFrame) -> DataFrame:
     written = passages(F.col("own")).groupBy("passage").agg(F.min("message_id").alias("writer"))
     answers = passages(quoted).join(written, "passage").where("writer < message_id")
     answers = answers.groupBy("message_id").agg(F.max_by("writer", F.struct("size", -F.col("writer"))).alias("reply_to"))
-    links = messages.select("message_id").join(answers, "message_id", "left")
-    links = links.select("message_id", "reply_to", F.coalesce("reply_to", "message_id").alias("up"))
-    links = links.withColumn("depth", F.col("reply_to").isNotNull().cast("long")).checkpoint()
-    # Each round doubles the way that `up` leads back.
-    while True:
-        above = links.where("depth > 0").select(
-            F.col("message_id").alias("_id"), F.col("up").alias("_up"), F.col("depth").alias("_depth")
-        )
-        further = links.join(above, F.col("up") == F.col("_id"), "left")
-        if further.where("_id IS NOT NULL").isEmpty():
-            break
-        links = further.select(
-            "message_id",
-            "reply_to",
-            F.coalesce("_up", "up").alias("up"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-        ).checkpoint()
+    replies = answers.select("message_id", "reply_to", F.col("reply_to").alias("up"), F.lit(1).cast("long").alias("depth"))
+    # Each round doubles the way that `up` leads back. Chains that end there are done.
+    going, done = replies.checkpoint(), replies.limit(0)
+    while not going.isEmpty():
+        above = done.union(going).select(F.col("message_id").alias("_id"), F.col("up").alias("_up"), F.col("depth").alias("_depth"))
+        further = going.join(above, F.col("up") == F.col("_id"), "left").checkpoint()
+        done = done.union(further.where("_id IS NULL").select(replies.columns))
+        going = further.where("_id IS NOT NULL").selectExpr("message_id", "reply_to", "_up AS up", "depth + _depth AS depth")
+    links = messages.select("message_id").join(done, "message_id", "left")
+    links = links.withColumn("up", F.coalesce("up", "message_id")).withColumn("depth", F.coalesce("depth", F.lit(0)))
     own = messages.select("message_id", F.trim(F.array_join("own", "\n")).alias("text"))
     return links.join(own, "message_id").select("message_id", F.col("up").alias("conversation_id"), "depth", "reply_to", "text")
