@@ -69,9 +69,9 @@ def write_token_files(
 
     Documents are put in doc_id order by ranges, so no task holds more than a
     range; rows that repeat a doc_id follow each other. A null text is empty.
-    drops_white_space says that the tokenizer gives white space no tokens and
-    never joins words over it. Words are then encoded one by one and remembered,
-    which gives the same ids in less time.
+    drops_white_space says that the tokenizer gives white space no tokens and joins
+    neither words over it nor a letter or digit with a full stop or comma. Words are
+    then encoded one by one and remembered, which gives the same ids in less time.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -132,9 +132,13 @@ def _encoder(definition: str, drops_white_space: bool):
             older, known, new = known, {}, set(words)
         if new:
             known.update((word, older[word]) for word in new if word in older)
-            new = list(new.difference(known))
-            for at in range(0, len(new), 1000):
-                known.update(zip(new[at : at + 1000], ids_of(new[at : at + 1000])))
+            new.difference_update(known)
+            ends = {word: stem for word in new if (stem := word.rstrip(b".,")) != word and stem[-1:].isalnum()}
+            marks = {word[len(stem) :] for word, stem in ends.items()}
+            plain = list((new.difference(ends) | marks | set(ends.values())).difference(known))
+            for at in range(0, len(plain), 1000):
+                known.update(zip(plain[at : at + 1000], ids_of(plain[at : at + 1000])))
+            known.update((word, known[stem] + known[word[len(stem) :]]) for word, stem in ends.items())
         return b"".join(map(known.__getitem__, words))
 
     return encode
