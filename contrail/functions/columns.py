@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.session import checkpoint_dir
+
 # A route is a directed (origin, destination) pair of airport codes as stored.
 ROUTE_KEYS = ["ORIGIN_AIRPORT", "DESTINATION_AIRPORT"]
 
@@ -32,26 +34,24 @@ def with_position(
 ) -> DataFrame:
     """Number the rows 1..n in a total `order`, without moving them to one task.
 
-    The rows are range-partitioned and sorted within each partition, so every row
-    of partition i precedes every row of partition i + 1. A row's position is the
-    number of rows in earlier partitions plus its index inside its own partition.
-    The per-partition sizes form a table with one row per partition, which is
-    broadcast; its size is bounded by the partition count, not by the data.
+    The rows are range-partitioned, sorted within each partition and checkpointed
+    together with their partition and index there. A row's position is the number
+    of rows in earlier partitions plus its index. Sizes and positions come from that
+    one copy, so they always agree. The sizes, one row per partition, are broadcast.
     The result stays in position order across its partitions.
 
     `order` must be a total order (no two rows equal on it), or positions among
     equal rows are arbitrary.
     """
-    spark = df.sparkSession
-    # An explicit count: adaptive execution must not regroup the partitions,
-    # since both branches below number them. By default, one per core.
-    n = partitions or max(
-        1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = (
+        ranged.sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint()
     )
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    ordered = ranged.sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
-    # Both branches read the same range exchange, which Spark runs once and reuses.
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import ROUTE_KEYS
@@ -132,25 +132,15 @@ def cancellation_reasons(flights: DataFrame) -> DataFrame:
 
     Counts rows with CANCELLED = 1; the reason is taken as stored (A carrier,
     B weather, C air system, D security), NULL when the carrier gave none.
-    share is the count divided by all flights of the airline code. The
-    cancelled rows are filtered before aggregating; the two small aggregates
-    (one row per code and reason, one per code) are then joined, NULL code
-    matching NULL.
+    share is the count divided by all flights of the airline code. One aggregate
+    counts all flights by reason; the code's total comes from its few rows.
     """
-    cancelled = (
-        flights.where(F.col("CANCELLED") == 1)
-        .groupBy("AIRLINE", "CANCELLATION_REASON")
-        .agg(F.count(F.lit(1)).alias("cancelled"))
-        .alias("c")
-    )
-    totals = airline_counts(flights).alias("t")
-    joined = cancelled.join(totals, F.col("c.AIRLINE").eqNullSafe(F.col("t.AIRLINE")))
-    return joined.select(
-        F.col("c.AIRLINE").alias("AIRLINE"),
-        F.col("c.CANCELLATION_REASON").alias("CANCELLATION_REASON"),
-        F.col("c.cancelled").alias("cancelled"),
-        (F.col("c.cancelled") / F.col("t.flight_count")).alias("share"),
-    )
+    is_cancelled = F.coalesce(F.col("CANCELLED") == 1, F.lit(False))
+    counts = flights.groupBy(
+        "AIRLINE", is_cancelled.alias("_is"), F.when(is_cancelled, F.col("CANCELLATION_REASON")).alias("CANCELLATION_REASON")
+    ).agg(F.count(F.lit(1)).alias("cancelled"))
+    share = F.col("cancelled") / F.sum("cancelled").over(Window.partitionBy("AIRLINE"))
+    return counts.withColumn("share", share).where("_is").select("AIRLINE", "CANCELLATION_REASON", "cancelled", "share")
 
 
 DELAY_CAUSES = [

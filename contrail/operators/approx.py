@@ -101,11 +101,14 @@ def distinct_routes_approx(flights: DataFrame, lg_config_k: int = 16, salts: int
         F.grouping_id().alias("_gid"),
     )
     merged = partial.groupBy("_gid", "AIRLINE").agg(F.hll_union_agg("_sketch").alias("_sketch"))
-    return merged.select(
+    found = merged.select(
         F.when(F.col("_gid") == 0, F.lit("airline")).otherwise(F.lit("all")).alias("scope"),
         "AIRLINE",
         F.hll_sketch_estimate("_sketch").cast("long").alias("n_routes"),
     )
+    # An empty table has an overall row too.
+    none = flights.sparkSession.range(1).selectExpr("'all' AS scope", "CAST(NULL AS STRING) AS AIRLINE", "0L AS n_routes")
+    return found.union(none).groupBy("scope", "AIRLINE").agg(F.max("n_routes").alias("n_routes"))
 
 
 # Exact values the estimates approximate.

@@ -7,8 +7,7 @@
 Each job reads its input once into a grouping-sets summary (see
 contrail.operators.summary): the fact rows are combined inside the scan tasks
 and only partial aggregates are shuffled. The summary, one row per group, is
-kept while the report folders are written from it and released afterwards,
-also on failure. Report folders are written as concurrent jobs. A job replaces
+checkpointed, and the report folders are written from it. Report folders are written as concurrent jobs. A job replaces
 only its own report folders, refuses an output root that holds its input or
 lies inside it, returns the row count and raises every error.
 """
@@ -21,13 +20,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.aggregates import airline_stats
-from contrail.operators.layout import cached, partition_by_key
-from contrail.operators.topk import busy_routes
 from contrail.operators.summary import (
     flight_summary,
     report_from_summary,
-    stack_frames,
     stack_reports,
     summary_sets,
 )
@@ -84,34 +79,27 @@ def run_reports(
     `partitions` hash-partitions the per-airline reports by AIRLINE into that
     many part files, so each code lies in one file. busy_routes is written in
     rank order as one part file. With `keep_rows`, the reports are also
-    returned stacked in one table (see stack_reports), checkpointed before the
-    summary is released; it holds one row per group, not per flight.
+    returned stacked in one table (see stack_reports), with one row per group.
     """
     started = time.time()
     spark = flights.sparkSession
-    # The kept summary has one row per group. Adaptive execution does not
-    # shrink a cached plan's partitions, so cap them at the cluster's cores:
-    # the final aggregate keeps full parallelism, and each small report write
-    # does not start a task per shuffle partition.
-    width = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    summary = flight_summary(flights, summary_sets(["row_count", *reports])).coalesce(max(1, width))
+    # Computed in full before any report folder is touched, so that a failed read
+    # leaves the earlier reports as they are.
+    checkpoint_dir(spark)
+    summary = flight_summary(flights, summary_sets(["row_count", *reports])).checkpoint()
+    row_count = int(report_from_summary(summary, "row_count").collect()[0]["row_count"])
     folders: dict[str, str] = {}
-    with cached(summary) as kept:
-        row_count = int(report_from_summary(kept, "row_count").collect()[0]["row_count"])
-        writes = []
-        for report in reports:
-            report_rows = report_from_summary(kept, report, k)
-            if partitions and "AIRLINE" in report_rows.columns:
-                report_rows = report_rows.repartition(partitions, "AIRLINE")
-            path = f"{output_root.rstrip('/')}/{report}"
-            codec = "gzip" if report in GZIP_REPORTS else None
-            writes.append(lambda df=report_rows, path=path, codec=codec: write_report(df, path, codec, []))
-            folders[report] = path
-        run_concurrently(writes)
-        stacked = None
-        if keep_rows:
-            checkpoint_dir(spark)
-            stacked = stack_reports(kept, ["row_count", *reports], k).checkpoint(eager=True)
+    writes = []
+    for report in reports:
+        report_rows = report_from_summary(summary, report, k)
+        if partitions and "AIRLINE" in report_rows.columns:
+            report_rows = report_rows.repartition(partitions, "AIRLINE")
+        path = f"{output_root.rstrip('/')}/{report}"
+        codec = "gzip" if report in GZIP_REPORTS else None
+        writes.append(lambda df=report_rows, path=path, codec=codec: write_report(df, path, codec, []))
+        folders[report] = path
+    run_concurrently(writes)
+    stacked = stack_reports(summary, ["row_count", *reports], k) if keep_rows else None
     return ReportRun(row_count=row_count, seconds=time.time() - started, folders=folders, rows=stacked)
 
 
@@ -133,45 +121,6 @@ def base_report(
     )
 
 
-def run_keyed_reports(
-    flights: DataFrame,
-    output_root: str,
-    partitions: int = 8,
-    k: int = 10,
-    keep_rows: bool = False,
-) -> ReportRun:
-    """The optimized job's reports over a copy of the flights kept in key layout.
-
-    The four columns the reports read are hash-partitioned by AIRLINE into
-    `partitions` partitions and kept (spilling to disk), the kept copy is
-    filled with the row count, and airline_stats is computed on it without
-    another exchange. Every fact row is shuffled and each carrier's rows land
-    in one task, so this layout is for comparing with the summary plan
-    (run_reports), not for large or skewed inputs.
-    """
-    started = time.time()
-    spark = flights.sparkSession
-    needed = flights.select("AIRLINE", "DEPARTURE_DELAY", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
-    folders = {r: f"{output_root.rstrip('/')}/{r}" for r in OPTIMIZED_REPORTS}
-    with cached(partition_by_key(needed, ("AIRLINE",), partitions)) as kept:
-        row_count = kept.count()
-        stats = airline_stats(kept)
-        top = busy_routes(kept, k)
-        run_concurrently(
-            [
-                lambda: write_report(stats, folders["airline_stats"], "gzip", []),
-                lambda: write_report(top, folders["busy_routes"], "gzip", []),
-            ]
-        )
-        stacked = None
-        if keep_rows:
-            checkpoint_dir(spark)
-            count_row = spark.createDataFrame([(row_count,)], "row_count BIGINT")
-            parts = {"row_count": count_row, "airline_stats": stats, "busy_routes": top}
-            stacked = stack_frames(parts).checkpoint(eager=True)
-    return ReportRun(row_count=row_count, seconds=time.time() - started, folders=folders, rows=stacked)
-
-
 def optimized_report(
     spark: SparkSession,
     source: str | list[str],
@@ -180,21 +129,9 @@ def optimized_report(
     k: int = 10,
     fmt: str = "csv",
     keep_rows: bool = False,
-    layout: str = "summary",
 ) -> ReportRun:
-    """Row count; per-airline count with mean delay; the k busiest routes (gzip).
-
-    layout='summary' (the default) reads the input once into a grouping-sets
-    summary (run_reports). layout='keyed' keeps the facts hash-partitioned by
-    carrier instead (run_keyed_reports), for comparison.
-    """
+    """Row count; per-airline count with mean delay; the k busiest routes (gzip)."""
     refuse_overlap(spark, _sources(source), output_root)
-    if layout == "keyed":
-        return run_keyed_reports(
-            load_flights(spark, source, fmt), output_root, partitions or 8, k, keep_rows
-        )
-    if layout != "summary":
-        raise ValueError(f"unknown layout {layout!r}")
     return run_reports(
         load_flights(spark, source, fmt),
         output_root,

@@ -1,9 +1,9 @@
 """Run a report job or a load from the command line, for spark-submit.
 
-    spark-submit contrail/plans/submit.py base --input IN --output OUT
-    spark-submit contrail/plans/submit.py optimized --input IN --output OUT --partitions 8 --k 10
-    spark-submit contrail/plans/submit.py full --input IN --output OUT
-    spark-submit contrail/plans/submit.py ingest --input IN --output TABLE
+    spark-submit --py-files contrail.zip contrail/plans/submit.py base --input IN --output OUT
+    spark-submit --py-files contrail.zip contrail/plans/submit.py optimized --input IN --output OUT --partitions 8 --k 10
+    spark-submit --py-files contrail.zip contrail/plans/submit.py full --input IN --output OUT
+    spark-submit --py-files contrail.zip contrail/plans/submit.py ingest --input IN --output TABLE
 
 Prints one JSON line with the row count, wall seconds and written folders, and
 writes the same to --log when given. A failure raises, so the process exits
@@ -32,8 +32,6 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--format", default="csv", choices=["csv", "parquet", "lines"])
     parser.add_argument("--partitions", type=int, default=8, help="part files of the per-airline report; 0 for none")
     parser.add_argument("--k", type=int, default=10, help="number of busiest routes")
-    parser.add_argument("--layout", default="summary", choices=["summary", "keyed"],
-                        help="optimized job: one grouping-sets summary, or facts kept by carrier")
     parser.add_argument("--log", help="file to write the JSON summary to")
     return parser.parse_args(argv)
 
@@ -50,7 +48,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
         result = jobs.base_report(spark, source, args.output, fmt=args.format)
     elif args.job == "optimized":
         result = jobs.optimized_report(
-            spark, source, args.output, partitions, args.k, fmt=args.format, layout=args.layout
+            spark, source, args.output, partitions, args.k, fmt=args.format
         )
     else:
         result = jobs.full_report(spark, source, args.output, partitions, args.k, fmt=args.format)

@@ -19,6 +19,7 @@ from contrail.plans import jobs
 from contrail.schema import REPORT_SCHEMAS
 from contrail.session import checkpoint_dir, scratch_path
 from contrail.sources import csv, sinks
+from contrail.sources.ingest import ingest as land
 
 
 def table_path(root: str, name: str) -> str:
@@ -206,3 +207,42 @@ def weekday_mismatches(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_flights(spark: SparkSession, root: str) -> DataFrame:
     """Records that occur more than once, with their number of copies."""
     return quality.duplicate_flights(flights(spark, root))
+
+
+def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of the landed CSV lines, damaged ones included."""
+    return csv.parse_lines(table(spark, root, "flight_lines"))
+
+
+def csv_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """One row: how many rows the landed CSV lines give."""
+    return csv.raw_row_count(table(spark, root, "flight_lines"))
+
+
+def ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land the CSV lines as one typed table and read it back."""
+    return land(spark, table_path(root, "flight_lines"), scratch_path(spark, "landed") + "/flights", "lines")
+
+
+def base_report(spark: SparkSession, root: str) -> DataFrame:
+    """The base job over the landed CSV lines; returns its reports stacked."""
+    out = scratch_path(spark, "base-report")
+    return jobs.base_report(spark, table_path(root, "flight_lines"), out, fmt="lines", keep_rows=True).rows
+
+
+def optimized_report(spark: SparkSession, root: str) -> DataFrame:
+    """The optimized job over the landed CSV lines; returns its reports stacked."""
+    out = scratch_path(spark, "optimized-report")
+    return jobs.optimized_report(spark, table_path(root, "flight_lines"), out, fmt="lines", keep_rows=True).rows
+
+
+def full_report(spark: SparkSession, root: str) -> DataFrame:
+    """Both jobs from one read of the landed CSV lines; returns the reports stacked."""
+    out = scratch_path(spark, "full-report")
+    return jobs.full_report(spark, table_path(root, "flight_lines"), out, fmt="lines", keep_rows=True).rows
+
+
+_LINES_AS_FLIGHTS = "WITH " + csv.PARSED_LINES_SQL + ", flights AS (SELECT * FROM parsed_lines) "
+BASE_REPORT_SQL = _LINES_AS_FLIGHTS + jobs.BASE_REPORT_ROWS_SQL
+OPTIMIZED_REPORT_SQL = _LINES_AS_FLIGHTS + jobs.OPTIMIZED_REPORT_ROWS_SQL
+FULL_REPORT_SQL = _LINES_AS_FLIGHTS + jobs.FULL_REPORT_ROWS_SQL

@@ -48,7 +48,9 @@ def read_flights(spark: SparkSession, path: str | list[str], **options: str) ->
 
     `path` is a file, a folder (read recursively) or a list of them. Extra
     reader options (for example `mode`) pass through to Spark's CSV reader.
-    Only the columns a query uses are parsed.
+    Only the columns a query uses are parsed. Spark's reader skips lines of white
+    space only, and takes the first other line of a file as its header, also where
+    line 1 is empty; `parse_lines` keeps every line.
     """
     reader = (
         spark.read.schema(FLIGHT_SCHEMA)
@@ -215,3 +217,5 @@ CSV_MALFORMED_LINES_SQL = (
     "WITH " + PARSED_LINES_SQL
     + " SELECT file_name, line_no, text, reason FROM parsed_lines WHERE reason IS NOT NULL"
 )
+
+CSV_SCAN_SQL = "WITH " + PARSED_LINES_SQL + " SELECT " + ", ".join(FLIGHT_COLUMNS) + " FROM parsed_lines"

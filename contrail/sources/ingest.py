@@ -1,23 +1,37 @@
-"""Landing raw CSV flight files as one typed Parquet table."""
+"""Landing raw CSV flight records as one typed Parquet table."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.sources.csv import read_flights
+from contrail.sources.csv import parse_lines, read_flights
 from contrail.sources.sinks import refuse_overlap
 
 
-def ingest(spark: SparkSession, source: str | list[str], destination: str) -> DataFrame:
-    """Parse the CSV files at `source` once and land them as Parquet at `destination`.
+def ingest(spark: SparkSession, source: str | list[str], destination: str, fmt: str = "csv") -> DataFrame:
+    """Parse the flights at `source` once and land them as Parquet at `destination`.
 
-    The destination is replaced as a whole, so an earlier copy (from this or any
-    other input) is gone, and a rerun after a stopped load leaves exactly one
-    complete copy: Spark commits the files of a write only when every task has
-    finished. The source files are only read; a destination that holds any of
-    them, or lies inside a source folder, is refused. Returns the landed table.
+    The source is CSV files, or with fmt='lines' a Parquet table of landed CSV
+    lines. The new table is written beside the destination and takes its place
+    only when it is complete, so a failed load leaves the earlier copy as it was.
+    A replaced copy is moved to `<destination>.replaced-<id>`, for its owner to
+    delete. The source is only read; a destination that holds it, or lies inside
+    a source folder, is refused. Returns the landed table.
     """
-    refuse_overlap(spark, [source] if isinstance(source, str) else source, destination)
-    flights = read_flights(spark, source)
-    flights.write.mode("overwrite").parquet(destination)
+    sources = [source] if isinstance(source, str) else source
+    refuse_overlap(spark, sources, destination)
+    flights = parse_lines(spark.read.parquet(*sources)) if fmt == "lines" else read_flights(spark, source)
+    run = uuid.uuid4().hex
+    destination = destination.rstrip("/")
+    flights.write.parquet(f"{destination}.new-{run}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(destination).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    moves = [(f"{destination}.new-{run}", destination)]
+    if files.exists(path(destination)):
+        moves.insert(0, (destination, f"{destination}.replaced-{run}"))
+    for old, new in moves:
+        if not files.rename(path(old), path(new)):
+            raise OSError(f"could not move {old} to {new}")
     return spark.read.parquet(destination)

@@ -64,3 +64,9 @@ def test_with_position_many_partitions(spark):
 def test_with_position_empty(spark):
     df = spark.createDataFrame([], "flight_count long, ORIGIN_AIRPORT string, DESTINATION_AIRPORT string")
     assert with_position(df, route_order()).count() == 0
+
+
+def test_positions_are_gapless_with_a_column_outside_the_order(spark):
+    df = spark.range(400_000).select((F.hash("id") % 10_000).alias("size"), "id", F.uuid().alias("extra"))
+    ranked = with_position(df, [F.desc("size"), F.asc("id")])
+    assert ranked.agg(F.count_distinct("position"), F.min("position"), F.max("position")).first()[:] == (400_000, 1, 400_000)
