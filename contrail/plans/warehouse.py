@@ -20,6 +20,7 @@ from contrail.schema import REPORT_SCHEMAS
 from contrail.session import checkpoint_dir, scratch_path
 from contrail.sources import csv, sinks
 from contrail.sources.ingest import ingest as land
+from contrail.sources.ingest import replace_table
 
 
 def table_path(root: str, name: str) -> str:
@@ -246,3 +247,18 @@ _LINES_AS_FLIGHTS = "WITH " + csv.PARSED_LINES_SQL + ", flights AS (SELECT * FRO
 BASE_REPORT_SQL = _LINES_AS_FLIGHTS + jobs.BASE_REPORT_ROWS_SQL
 OPTIMIZED_REPORT_SQL = _LINES_AS_FLIGHTS + jobs.OPTIMIZED_REPORT_ROWS_SQL
 FULL_REPORT_SQL = _LINES_AS_FLIGHTS + jobs.FULL_REPORT_ROWS_SQL
+
+
+def clean_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct records with unified carrier codes and weekdays, written as a table and read back."""
+    return replace_table(quality.clean_flights(flights(spark, root)), scratch_path(spark, "clean") + "/flights")
+
+
+def late_arrivals_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: its rows, and how many are dated before the file's month."""
+    return quality.late_arrivals_by_month(table(spark, root, "flight_lines"), table(spark, root, "flight_files"))
+
+
+def delay_propagation(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code: late departures after a late arrival of the same aircraft, and after another."""
+    return quality.delay_propagation(flights(spark, root))

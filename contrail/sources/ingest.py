@@ -23,7 +23,12 @@ def ingest(spark: SparkSession, source: str | list[str], destination: str, fmt:
     sources = [source] if isinstance(source, str) else source
     refuse_overlap(spark, sources, destination)
     flights = parse_lines(spark.read.parquet(*sources)) if fmt == "lines" else read_flights(spark, source)
-    run = uuid.uuid4().hex
+    return replace_table(flights, destination)
+
+
+def replace_table(flights: DataFrame, destination: str) -> DataFrame:
+    """Write `flights` beside the destination, then put it there as `ingest` says."""
+    spark, run = flights.sparkSession, uuid.uuid4().hex
     destination = destination.rstrip("/")
     flights.write.parquet(f"{destination}.new-{run}")
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

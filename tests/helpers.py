@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 
-TABLES = ["flights", "flight_lines", "airlines", "airports"]
+TABLES = ["flights", "flight_lines", "flight_files", "airlines", "airports"]
 
 
 def flights_from(spark: SparkSession, rows: list[dict]) -> DataFrame:

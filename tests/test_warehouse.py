@@ -37,6 +37,15 @@ CASES = {
     "cancellation_reasons": aggregates.CANCELLATION_REASONS_SQL,
     "weekday_mismatches": quality.WEEKDAY_MISMATCHES_SQL,
     "duplicate_flights": quality.DUPLICATE_FLIGHTS_SQL,
+    "clean_flights": quality.CLEAN_FLIGHTS_SQL,
+    "late_arrivals_by_month": quality.LATE_ARRIVALS_BY_MONTH_SQL,
+    "delay_propagation": quality.DELAY_PROPAGATION_SQL,
+    "csv_scan": csv.CSV_SCAN_SQL,
+    "csv_row_count": csv.CSV_ROW_COUNT_SQL,
+    "ingest": csv.CSV_SCAN_SQL,
+    "base_report": warehouse.BASE_REPORT_SQL,
+    "optimized_report": warehouse.OPTIMIZED_REPORT_SQL,
+    "full_report": warehouse.FULL_REPORT_SQL,
 }
 
 
