@@ -36,10 +36,10 @@ def test_busy_routes_is_top_k_not_a_full_sort(spark, data_dir):
     assert "rangepartitioning" not in plan
 
 
-def test_sorted_routes_reuses_its_range_exchange(spark, data_dir):
+def test_sorted_routes_numbers_one_checkpointed_copy(spark, data_dir):
+    """Sizes and positions come from the same copy, so no range exchange is planned again."""
     plan = _plan(topk.sorted_routes(_flights(spark, data_dir)))
-    assert "ReusedExchange" in plan
-    assert "SinglePartition" in plan.split("BroadcastExchange", 1)[1]
+    assert "ExistingRDD" in plan and "rangepartitioning" not in plan
 
 
 def test_lookups_broadcast_only_the_lists(spark, data_dir):
