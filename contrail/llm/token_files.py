@@ -132,7 +132,7 @@ def _encoder(definition: str, drops_white_space: bool):
             older, known, new = known, {}, set(words)
         if new:
             known.update((word, older[word]) for word in new if word in older)
-            new.difference_update(known)
+            new = new.difference(known)  # looks up each new word; difference_update would go through all known ones
             ends = {word: stem for word in new if (stem := word.rstrip(b".,")) != word and stem[-1:].isalnum()}
             marks = {word[len(stem) :] for word, stem in ends.items()}
             plain = list((new.difference(ends) | marks | set(ends.values())).difference(known))
