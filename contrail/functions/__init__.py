@@ -5,6 +5,5 @@ from contrail.functions.columns import (
     route_order,
     with_position,
 )
-from contrail.functions.joins import broadcast_if_small
 
-__all__ = ["ROUTE_KEYS", "route_order", "with_position", "broadcast_if_small"]
+__all__ = ["ROUTE_KEYS", "route_order", "with_position"]

@@ -1,27 +1,24 @@
 """Reports joined to the carrier and airport lists, and codes missing from them.
 
 Every join here happens after aggregation, so it joins one row per code or
-route, never one row per flight. The lists are broadcast only after their size
-is checked. Codes match exactly as stored: 'ab' and 'AB ' do not match 'AB',
+route, never one row per flight. Spark broadcasts a list if its size is below
+spark.sql.autoBroadcastJoinThreshold. Codes match exactly as stored: 'ab' and 'AB ' do not match 'AB',
 and a NULL code matches nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import ROUTE_KEYS, route_order
-from contrail.functions.joins import broadcast_if_small
 from contrail.operators.aggregates import airline_stats, route_counts
 from contrail.operators.topk import top_routes
 
 
 def airline_stats_named(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """airline_stats with the carrier name (NULL when the code is not in the list)."""
-    names = broadcast_if_small(
-        airlines.select(F.col("IATA_CODE").alias("_code"), F.col("AIRLINE").alias("airline_name"))
-    )
+    names = airlines.select(F.col("IATA_CODE").alias("_code"), F.col("AIRLINE").alias("airline_name"))
     stats = airline_stats(flights)
     return stats.join(names, stats["AIRLINE"] == names["_code"], "left").select(
         "AIRLINE", "airline_name", "flight_count", "avg_delay"
@@ -33,7 +30,7 @@ def busy_routes_named(flights: DataFrame, airports: DataFrame, k: int = 10) -> D
 
     The routes are chosen first; names never change which routes are chosen.
     """
-    names = broadcast_if_small(airports.select("IATA_CODE", "AIRPORT"))
+    names = airports.select("IATA_CODE", "AIRPORT")
     top = top_routes(route_counts(flights), k)
     origin = names.select(F.col("IATA_CODE").alias("_o"), F.col("AIRPORT").alias("origin_name"))
     dest = names.select(F.col("IATA_CODE").alias("_d"), F.col("AIRPORT").alias("destination_name"))
@@ -50,31 +47,21 @@ def unmatched_codes(flights: DataFrame, airlines: DataFrame, airports: DataFrame
 
     One row per (kind, code) with n_flights, the rows that use the code in a
     column of that kind; a row with the same airport as origin and destination
-    counts once. NULL codes are not listed. Airport codes are counted from the
-    route counts (one row per route), so no per-flight row is exploded.
+    counts once. NULL codes are not listed. Flights are read once and counted by
+    carrier and route; only those counts are taken apart into codes.
     """
-    carriers = broadcast_if_small(airlines.select(F.col("IATA_CODE").alias("code")))
-    airport_list = broadcast_if_small(airports.select(F.col("IATA_CODE").alias("code")))
-
-    airline_rows = (
-        flights.where(F.col("AIRLINE").isNotNull())
-        .groupBy(F.col("AIRLINE").alias("code"))
-        .agg(F.count(F.lit(1)).alias("n_flights"))
-        .join(carriers, "code", "left_anti")
-        .select(F.lit("airline").alias("kind"), "code", "n_flights")
-    )
+    keys = ["AIRLINE", *ROUTE_KEYS]
+    counts = flights.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+    def used(kind: str, column: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("code"))
 
-    routes = route_counts(flights)
-    codes = F.array_distinct(F.array(F.col("ORIGIN_AIRPORT"), F.col("DESTINATION_AIRPORT")))
-    airport_rows = (
-        routes.select(F.explode(codes).alias("code"), "flight_count")
-        .where(F.col("code").isNotNull())
-        .groupBy("code")
-        .agg(F.sum("flight_count").cast("long").alias("n_flights"))
-        .join(airport_list, "code", "left_anti")
-        .select(F.lit("airport").alias("kind"), "code", "n_flights")
+    codes = F.array_distinct(F.array(used("airline", "AIRLINE"), *[used("airport", c) for c in ROUTE_KEYS]))
+    by_code = counts.select(F.explode(codes).alias("used"), "n").select("used.*", "n").where("code IS NOT NULL")
+    known = airlines.select(F.lit("airline").alias("kind"), F.col("IATA_CODE").alias("code")).union(
+        airports.select(F.lit("airport"), "IATA_CODE")
     )
-    return airline_rows.unionByName(airport_rows)
+    return by_code.groupBy("kind", "code").agg(F.sum("n").alias("n_flights")).join(known, ["kind", "code"], "left_anti")
 
 
 AIRLINE_STATS_NAMED_SQL = (

@@ -50,6 +50,12 @@ def test_lookups_broadcast_only_the_lists(spark, data_dir):
     assert "SortMergeJoin" not in plan
 
 
+def test_unmatched_codes_reads_flights_once(spark, data_dir):
+    lists = [spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("airlines", "airports")]
+    final = _plan(lookup.unmatched_codes(_flights(spark, data_dir), *lists)).split("== Initial Plan ==")[0]
+    assert final.count("ORIGIN_AIRPORT:string") == 1 and final.count("FileScan parquet") == 3
+
+
 def test_distinct_routes_reads_flights_once(spark, data_dir):
     plan = _plan(approx.distinct_routes_approx(_flights(spark, data_dir)))
     final = plan.split("== Initial Plan ==")[0]
