@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import aggregates, approx, layout, lookup, quality, topk
+from contrail.operators import aggregates, approx, forecast, layout, lookup, quality, topk
 from contrail.plans import jobs
 from contrail.schema import REPORT_SCHEMAS
 from contrail.session import checkpoint_dir, scratch_path
@@ -126,14 +126,14 @@ def distinct_routes_approx(spark: SparkSession, root: str) -> DataFrame:
 def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     """Flights per weekday written as plain CSV and read back."""
     path = scratch_path(spark, "day-counts") + "/day_counts"
-    sinks.write_report(aggregates.day_counts(flights(spark, root)), path)
+    sinks.write_report(aggregates.day_counts(flights(spark, root)), path, [table_path(root, "flights")])
     return sinks.read_report(spark, path, REPORT_SCHEMAS["day_counts"])
 
 
 def csv_gzip_sink(spark: SparkSession, root: str) -> DataFrame:
     """Per-airline count and mean delay written as gzip CSV and read back."""
     path = scratch_path(spark, "airline-stats") + "/airline_stats"
-    sinks.write_report(aggregates.airline_stats(flights(spark, root)), path, compression="gzip")
+    sinks.write_report(aggregates.airline_stats(flights(spark, root)), path, [table_path(root, "flights")], "gzip")
     return sinks.read_report(spark, path, REPORT_SCHEMAS["airline_stats"])
 
 
@@ -262,3 +262,8 @@ def late_arrivals_by_month(spark: SparkSession, root: str) -> DataFrame:
 def delay_propagation(spark: SparkSession, root: str) -> DataFrame:
     """Per airline code: late departures after a late arrival of the same aircraft, and after another."""
     return quality.delay_propagation(flights(spark, root))
+
+
+def arrival_delay_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Flights from October on with a forecast of their arrival delay, learnt from the months before."""
+    return forecast.arrival_delay_forecast(flights(spark, root))

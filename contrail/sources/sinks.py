@@ -1,9 +1,8 @@
 """Report sinks: CSV folders with a header, plain or gzip-compressed.
 
-A sink replaces only its own folder. It refuses a folder that holds any file
-the report is computed from, since replacing it would delete the input before
-the report is read. Check before caching: a cached table no longer lists its
-source files.
+A sink replaces only its own folder. It refuses a folder that holds what the
+report is computed from, since replacing it would delete the input before the
+report is read.
 """
 
 from __future__ import annotations
@@ -30,20 +29,6 @@ def _location(uri: str) -> tuple[str, str, str]:
     return parts.scheme, parts.netloc, unquote(parts.path).rstrip("/")
 
 
-def refuse_overwrite(spark: SparkSession, input_files: Iterable[str], target: str) -> None:
-    """Raise ValueError when any input file lies inside the `target` folder.
-
-    `input_files` are qualified URIs as DataFrame.inputFiles() returns them;
-    only the target is resolved through the file system, so the check costs
-    one call however many files the input has.
-    """
-    scheme, authority, folder = _location(qualify(spark, target))
-    for f in input_files:
-        s, a, path = _location(f)
-        if (s, a) == (scheme, authority) and (path + "/").startswith(folder + "/"):
-            raise ValueError(f"refusing to replace {target}: it holds input file {f}")
-
-
 _GLOB = re.compile(r"[*?\[{]")
 
 
@@ -74,21 +59,15 @@ def refuse_overlap(spark: SparkSession, sources: Iterable[str], target: str) ->
             raise ValueError(f"refusing to write {target}: it lies inside the input {source}")
 
 
-def write_report(
-    df: DataFrame,
-    path: str,
-    compression: str | None = None,
-    input_files: Iterable[str] | None = None,
-) -> str:
+def write_report(df: DataFrame, path: str, sources: Iterable[str], compression: str | None = None) -> str:
     """Write `df` as CSV part files with a header, replacing the folder at `path`.
 
-    `compression` is a codec name such as 'gzip'. `input_files` are the files
-    the report derives from (default: df.inputFiles()); writing into a folder
-    that holds one of them is refused. Text is written without surrounding
-    spaces, NULL as an empty field.
+    `sources` are the files or folders that the report is computed from; a path that
+    holds one of them or lies inside one is refused. Pass none if that is already
+    checked. `compression` is a codec name such as 'gzip'. Text is written without
+    surrounding spaces, NULL as an empty field.
     """
-    spark = df.sparkSession
-    refuse_overwrite(spark, df.inputFiles() if input_files is None else input_files, path)
+    refuse_overlap(df.sparkSession, sources, path)
     writer = df.write.mode("overwrite").option("header", True)
     if compression:
         writer = writer.option("compression", compression)

@@ -76,7 +76,7 @@ def _writer(output_root: str, reports: list[str], k: int, write_csv: bool):
                     codec = "gzip" if report in GZIP_REPORTS else None
                     rows = report_from_summary(kept, report, k)
                     path = f"{root}/{report}"
-                    writes.append(lambda rows=rows, path=path, codec=codec: write_report(rows, path, codec, []))
+                    writes.append(lambda rows=rows, path=path, codec=codec: write_report(rows, path, [], codec))
             run_concurrently(writes)
         finally:
             kept.unpersist()
