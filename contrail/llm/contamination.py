@@ -4,7 +4,7 @@ Every run of `window` words of a benchmark item is a pattern. The search looks a
 a document's words a pattern length at a time: the last few words there, a
 block, tell how far the search may move on because no pattern holds that block
 nearer to its end. Where a pattern ends in the block, the bucket of that suffix
-gives the patterns to compare, word by word.
+gives the pattern to compare, word by word.
 """
 
 from __future__ import annotations
@@ -98,10 +98,10 @@ class Patterns:
             suffix = tuple(words[end - block : end])
             move = shift.get(suffix, furthest)
             if not move:
-                move, here = 1, tuple(words[end - length : end])
-                for pattern, items in self.buckets[suffix].items():
-                    if pattern == here:
-                        yield end - length, items
+                move = 1
+                # The bucket finds the pattern by its hash and compares it, however many end alike.
+                if items := self.buckets[suffix].get(tuple(words[end - length : end])):
+                    yield end - length, items
             end += move
 
 
