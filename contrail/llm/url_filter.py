@@ -93,13 +93,14 @@ def judge_urls(pages: DataFrame, rules=RULES, training_urls: int = TRAINING_URLS
         "_suffix": F.substring_index("host", ".", -1),
     }
     labelled = pages.where("rule IS NOT NULL").select("url", "host", "path", block.cast("double").alias("label"))
-    n, blocked = labelled.agg(F.count(F.lit(1)), F.sum("label")).first()
+    # A URL counts once, however many pages have it.
+    n, blocked = labelled.select("url", "label").distinct().agg(F.count(F.lit(1)), F.sum("label")).first()
     if not n or blocked in (0, n):
         rest = F.lit("block" if blocked else "allow")
         return pages.withColumn("verdict", F.when(F.col("rule").isNull(), rest).when(block, "block").otherwise("allow"))
 
     drawn = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < F.lit(1_000_000 * training_urls / n)
-    labelled = labelled.where(drawn).withColumns(features)
+    labelled = labelled.where(drawn).distinct().withColumns(features)
     suffixes = labelled.groupBy(F.col("_suffix").alias("_known")).agg(F.avg("label").alias("_rate"))
     suffixes = F.broadcast(suffixes)  # no more rows than training URLs
 

@@ -39,6 +39,18 @@ def test_trees_learn_what_blocked_urls_look_like(spark):
     assert held_out.where("verdict = expected").count() >= 0.95 * held_out.count() == 760
 
 
+def test_a_url_of_most_pages_leaves_room_to_learn(spark):
+    """Made-up hosts: one blocked page is there 20,000 times, and 100 URLs are drawn."""
+    rules = (("allow", "good.com/"), ("block", "bad.net/"))
+    urls = [f"http://news.good.com/story-{i}" for i in range(400)]
+    urls += [f"http://x{i * 7919}.bad.net/{i}{i}{i}/{i}?a={i}&b={i}&c={i}" for i in range(400)]
+    urls += ["http://news.fine.com/story-5", "http://y6007.evil.net/777/7?a=7&b=7&c=7"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    pages = pages.union(spark.range(20_000).selectExpr("'http://x1.bad.net/1' AS url"))
+    verdicts = {r.url: r.verdict for r in judge_urls(pages, rules, training_urls=100).where("rule IS NULL").collect()}
+    assert verdicts == {urls[-2]: "allow", urls[-1]: "block"}
+
+
 def test_nothing_to_learn_from(spark):
     pages = spark.createDataFrame([(1, "http://a.net/"), (2, None)], "page_id long, url string")
     assert {row.verdict for row in judge_urls(pages).collect()} == {"allow"}
