@@ -10,6 +10,8 @@ shingle.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -49,11 +51,16 @@ class NoticeIndex:
     def __init__(self, notices=NOTICES, containment: float = CONTAINMENT, certainty: float = CERTAINTY):
         self.containment = containment
         self.notices = []
+        self.places: list[dict[tuple, int]] = []
         for name, text in notices:
             words = words_of(text.encode())
             if len(words) < SHINGLE_WORDS:
                 raise ValueError(f"a notice needs {SHINGLE_WORDS} words: {text!r}")
-            self.notices.append((name, {tuple(s) for s in zip(*(words[i:] for i in range(SHINGLE_WORDS)))}))
+            shingles = list(zip(*(words[i:] for i in range(SHINGLE_WORDS))))
+            self.notices.append((name, set(shingles)))
+            # Shingles that a notice repeats do not tell where it begins.
+            times = Counter(shingles)
+            self.places.append({s: i for i, s in enumerate(shingles) if times[s] == 1} or {shingles[0]: 0})
         # Half a window holds 1, 2, 4, ... shingles: at least a notice's, less than twice as many.
         self.halves = [1 << (len(shingles) - 1).bit_length() for _, shingles in self.notices]
         least = min(
@@ -85,44 +92,74 @@ class NoticeIndex:
             return found
         for (a, b), values in zip(self.bands, self.values):
             mixed = shingles * a + b
-            windows = {}
-            for half in set(self.halves):
-                least = np.minimum.reduceat(mixed, np.arange(0, len(mixed), half))
-                windows[half] = np.minimum(least, np.append(least[1:], least[-1]))
+            windows, least, size = {}, mixed, 1
+            for half in sorted(set(self.halves)):
+                least = np.minimum.reduceat(least, np.arange(0, len(least), half // size))
+                windows[half], size = np.minimum(least, np.append(least[1:], least[-1])), half
             for notice, (half, value) in enumerate(zip(self.halves, values)):
                 for at in np.flatnonzero(windows[half] == np.uint64(value)):
                     found.add((notice, int(at) * half, (int(at) + 2) * half + SHINGLE_WORDS - 1))
         return found
 
-    def verify(self, words: list[bytes], notice: int) -> tuple[int, int, float] | None:
-        """Start, stop and containment of the notice among the words of a window, if enough of it is there."""
-        shingles = self.notices[notice][1]
-        at = [i for i, s in enumerate(zip(*(words[i:] for i in range(SHINGLE_WORDS)))) if s in shingles]
-        share = len({tuple(words[i : i + SHINGLE_WORDS]) for i in at}) / len(shingles)
-        return (at[0], at[-1] + SHINGLE_WORDS, share) if at and share >= self.containment else None
+    def verify(self, words: list[bytes], notice: int) -> list[tuple[int, int, int]]:
+        """(shingles found, start, stop) of each copy of the notice among the words of which enough is there."""
+        shingles, places = self.notices[notice][1], self.places[notice]
+        hits = [(i, s) for i, s in enumerate(zip(*(words[i:] for i in range(SHINGLE_WORDS)))) if s in shingles]
+        # Where the notice would begin by each shingle: about the same for all of one copy.
+        begins = sorted((i - places[s], i) for i, s in hits if s in places)
+        copies: list[list[tuple[int, int]]] = []
+        for begin in begins:
+            if not copies or begin[0] - copies[-1][-1][0] > self.containment * len(shingles):
+                copies.append([])
+            copies[-1].append(begin)
+        found, positions = [], [i for i, _ in hits]
+        for copy in copies:
+            low, high = copy[0][0], max(copy[-1][0] + len(shingles), max(i for _, i in copy) + 1)
+            part = hits[bisect_left(positions, low) : bisect_left(positions, high)]
+            if (count := len({s for _, s in part})) >= self.containment * len(shingles):
+                found.append((count, part[0][0], part[-1][0] + SHINGLE_WORDS))
+        return found
 
     def scan(self, texts: list[list[bytes]]) -> list[list[dict]]:
-        """The notices in each of several texts."""
+        """The notices in each of several texts. Of those that overlap, the one with the most shingles there counts."""
         starts = np.cumsum([0, *map(len, texts)])
-        best: list[dict[tuple, tuple]] = [{} for _ in texts]
-        for notice, low, high in self.retrieve([word for text in texts for word in text]):
-            # A window may reach over several texts, which were put in a row.
-            for i in range(np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, high)):
+        stretches: dict[tuple[int, int], list[list[int]]] = {}
+        for notice, low, high in sorted(self.retrieve([word for text in texts for word in text])):
+            # A window may reach over several texts, which were put in a row, and hold just a part of a notice.
+            low, high = low - self.halves[notice], high + self.halves[notice]
+            for i in range(max(np.searchsorted(starts, low, "right") - 1, 0), np.searchsorted(starts, high)):
                 if i < len(texts):
-                    first = max(low - int(starts[i]), 0)
-                    if hit := self.verify(texts[i][first : high - int(starts[i])], notice):
-                        start, stop, share = first + hit[0], first + hit[1], hit[2]
-                        key = (start, self.notices[notice][0])
-                        best[i][key] = max(best[i].get(key, (0.0, 0)), (share, stop))
-        names = ("license", "start", "stop", "containment")
-        return [[dict(zip(names, (k[1], k[0], v[1], v[0]))) for k, v in sorted(found.items())] for found in best]
+                    parts = stretches.setdefault((i, notice), [])
+                    first, end = max(low - int(starts[i]), 0), high - int(starts[i])
+                    if parts and first <= parts[-1][1]:
+                        parts[-1][1] = end
+                    else:
+                        parts.append([first, end])
+        found: list[list[tuple]] = [[] for _ in texts]
+        for (i, notice), parts in stretches.items():
+            name, shingles = self.notices[notice]
+            for first, end in parts:
+                for count, start, stop in self.verify(texts[i][first:end], notice):
+                    found[i].append((-count, -count / len(shingles), first + start, first + stop, name))
+        return [_apart(each) for each in found]
+
+
+def _apart(found: list[tuple]) -> list[dict]:
+    """The best of the matches that overlap, in the order of the text."""
+    kept: list[tuple[int, int, str, float]] = []
+    for _, share, start, stop, name in sorted(found):
+        at = bisect_left(kept, (start,))
+        if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or stop <= kept[at][0]):
+            kept.insert(at, (start, stop, name, -share))
+    return [{"license": name, "start": start, "stop": stop, "containment": share} for start, stop, name, share in kept]
 
 
 def find_licenses(docs: DataFrame, notices=NOTICES) -> DataFrame:
     """The documents with a column `licenses`: license, start, stop (in words) and containment.
 
     Words are runs of ASCII letters, ASCII digits and non-ASCII characters, in lower
-    case. A null or short text has none. A column already named licenses is replaced.
+    case. Matches never overlap: of similar notices, such as those of two versions of a
+    licence, the one of which most is there counts. A null or short text has none. A column already named licenses is replaced.
     """
     index: list[NoticeIndex] = []
     span = pa.struct([("license", pa.string()), ("start", pa.int64()), ("stop", pa.int64()), ("containment", pa.float64())])

@@ -15,7 +15,13 @@ def test_notices_are_found_wherever_they_are(documents):
             start = len(words_of(before.encode()))
             expected.append((name, start, start + len(words_of(notice.encode())), 1.0))
     found = {row.doc_id: [tuple(x) for x in row.licenses] for row in find_licenses(documents(texts)).collect()}
-    assert all(full in found[i] for i, full in enumerate(expected))
+    assert found == {i: [full] for i, full in enumerate(expected)}
+
+
+def test_notices_in_a_row_are_told_apart():
+    texts = [text for _, text in NOTICES]
+    (found,) = NoticeIndex().scan([words_of(" ".join(texts + texts[::-1]).encode())])
+    assert [x["license"] for x in found] == [name for name, _ in NOTICES + NOTICES[::-1]]
 
 
 def test_a_notice_must_be_nearly_whole():
