@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.contamination import words_of
+from contrail.llm.notices import NOTICES
 
 SHINGLE_WORDS = 5
 #: Share of a notice's shingles that must be there.
@@ -29,19 +30,6 @@ CERTAINTY = 0.99999
 #: Words hashed at a time.
 LOT_WORDS = 1_000_000
 
-#: Common licence notices by SPDX name.
-NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-)
-
 _MATCHES = "array<struct<license: string, start: long, stop: long, containment: double>>"
 
 
@@ -52,12 +40,14 @@ class NoticeIndex:
         self.containment = containment
         self.notices = []
         self.places: list[dict[tuple, int]] = []
+        self.lengths: list[int] = []
         for name, text in notices:
             words = words_of(text.encode())
             if len(words) < SHINGLE_WORDS:
                 raise ValueError(f"a notice needs {SHINGLE_WORDS} words: {text!r}")
             shingles = list(zip(*(words[i:] for i in range(SHINGLE_WORDS))))
             self.notices.append((name, set(shingles)))
+            self.lengths.append(len(shingles))
             # Shingles that a notice repeats do not tell where it begins.
             times = Counter(shingles)
             self.places.append({s: i for i, s in enumerate(shingles) if times[s] == 1} or {shingles[0]: 0})
@@ -105,17 +95,22 @@ class NoticeIndex:
         """(shingles found, start, stop) of each copy of the notice among the words of which enough is there."""
         shingles, places = self.notices[notice][1], self.places[notice]
         hits = [(i, s) for i, s in enumerate(zip(*(words[i:] for i in range(SHINGLE_WORDS)))) if s in shingles]
-        # Where the notice would begin by each shingle: about the same for all of one copy.
-        begins = sorted((i - places[s], i) for i, s in hits if s in places)
         copies: list[list[tuple[int, int]]] = []
-        for begin in begins:
-            if not copies or begin[0] - copies[-1][-1][0] > self.containment * len(shingles):
+        seen: set[int] = set()
+        for i, place in ((i, places[s]) for i, s in hits if s in places):
+            # Another copy begins where a shingle comes again, where the notice would begin much later,
+            # and where the order goes back after a few shingles, which some other sentence shares.
+            few = copies and len(seen) <= (1 - self.containment) * len(shingles)
+            if not copies or place in seen or i - place - begin > self.containment * len(shingles) or few and place < copies[-1][-1][1]:
                 copies.append([])
-            copies[-1].append(begin)
+                seen = set()
+            copies[-1].append((i, place))
+            seen.add(place)
+            begin = i - place
         found, positions = [], [i for i, _ in hits]
         for copy in copies:
-            low, high = copy[0][0], max(copy[-1][0] + len(shingles), max(i for _, i in copy) + 1)
-            part = hits[bisect_left(positions, low) : bisect_left(positions, high)]
+            (first, before), (last, place) = copy[0], copy[-1]
+            part = hits[bisect_left(positions, first - before) : bisect_left(positions, max(last + 1, last - place + self.lengths[notice]))]
             if (count := len({s for _, s in part})) >= self.containment * len(shingles):
                 found.append((count, part[0][0], part[-1][0] + SHINGLE_WORDS))
         return found

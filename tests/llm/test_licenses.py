@@ -24,6 +24,34 @@ def test_notices_in_a_row_are_told_apart():
     assert [x["license"] for x in found] == [name for name, _ in NOTICES + NOTICES[::-1]]
 
 
+def test_variants_of_a_licence_are_told_apart():
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met: * Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. * Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution. %s THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+    PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT OWNER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+    INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+    OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+    WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+    THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    names = """* Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products
+    derived from this software without specific prior written permission."""
+    gnu = """This %s is free software; you can redistribute it and/or modify it under the terms of the GNU %s as published by
+    the Free Software Foundation; either version %s of the License, or (at your option) any later version."""
+    texts = {
+        "BSD-2-Clause": bsd % "",
+        "BSD-3-Clause": bsd % names,
+        "GPL-2.0": gnu % ("program", "General Public License", "2"),
+        "GPL-3.0": gnu % ("program", "General Public License", "3"),
+        "LGPL-2.1": gnu % ("library", "Lesser General Public License", "2.1"),
+        "AGPL-3.0": gnu % ("program", "Affero General Public License", "3"),
+    }
+    found = NoticeIndex().scan([words_of(text.encode()) for text in texts.values()])
+    assert [[x["license"] for x in each] for each in found] == [[name] for name in texts]
+
+
 def test_a_notice_must_be_nearly_whole():
     index = NoticeIndex([("X", " ".join(f"w{i}" for i in range(24)))])  # 20 shingles
     words = [b"w%d" % i for i in range(24)]
