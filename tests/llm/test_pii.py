@@ -54,5 +54,17 @@ def test_checksums_and_context_decide(documents):
     assert ("ssn", "078-05-1120") in spans and ("ssn", "078-05-1121") not in spans
 
 
+def found_in(documents, kind: str, texts: list[str]) -> list[list[str]]:
+    rows = find_personal_data(documents(texts)).orderBy("doc_id").collect()
+    return [[row.text[s.start : s.stop] for s in row.personal_data if s.kind == kind] for row in rows]
+
+
+def test_ibans_end_where_their_country_ends_them(documents):
+    # Made-up payments, with the numbers that banks print as examples.
+    gb, de = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    texts = [f"{gb} EUR 500", f"{gb} I paid", f"{gb} {de} {gb}", f"to SE24 {gb}.", f"{de}0", f"ref DE12 AB34 {de}"]
+    assert found_in(documents, "iban", texts) == [[gb], [gb], [gb, de, gb], [gb], [], [de]]
+
+
 def test_empty_table(documents):
     assert find_personal_data(documents([])).count() == 0
