@@ -1,13 +1,14 @@
 """Conversations from messages that quote each other.
 
-A quoted line begins with one > for each level. What a message quotes at the first
-level is what it answers: its lines are normalised, hashed and joined to the lines
-that other messages wrote themselves. Everything here is a Spark expression.
+A quoted line begins with one > for each level. A message answers the one that it
+quotes: what it quotes, one level up, is what that message says together with its own
+quotes. Passages are normalised and hashed, and each is traced to the last message
+before that has it. Everything here is a Spark expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.session import checkpoint_dir
@@ -26,33 +27,81 @@ def normalised(line: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"\s++", " ")))
 
 
+def passages(lines: Column) -> Column:
+    """What to know a text by, from its lines as (level, at, line): an array of (rank, passage).
+
+    One passage for each level, which holds all lines down to it and ranks above those
+    of fewer levels, so that quotes may leave out deeper levels. Each line of level 0 is
+    a passage of rank 0.
+    """
+    start = F.struct(F.lit(-1).alias("level"), F.lit("").alias("hash"), F.array().cast("array<struct<rank: int, passage: string>>").alias("done"))
+
+    def closed(state: Column) -> Column:
+        whole = F.struct((state.level + 1).alias("rank"), state.hash.alias("passage"))
+        return F.when(state.level < 0, state.done).otherwise(F.concat(state.done, F.array(whole)))
+
+    def add(state: Column, line: Column) -> Column:
+        done = F.when(state.level == line.level, state.done).otherwise(closed(state))
+        digest = F.sha2(F.concat_ws(" ", state.hash, line.level, line.line), 256)
+        return F.struct(line.level.alias("level"), digest.alias("hash"), done.alias("done"))
+
+    single = F.transform(
+        F.filter(lines, lambda line: line.level == 0),
+        lambda line: F.struct(F.lit(0).alias("rank"), F.sha2(line.line, 256).alias("passage")),
+    )
+    return F.array_distinct(F.concat(F.aggregate(F.array_sort(lines), start, add, closed), single))
+
+
+def last_writers(events: DataFrame) -> DataFrame:
+    """(message_id, rank, writer) of each quoted passage: the last message before that has it.
+
+    `events` has message_id, part, rank, passage and quoted; parts are ranges of
+    message_id in ascending order. Each part's last writer is carried on to the
+    later parts, so a very common passage makes no pairs and fills no task.
+    """
+    key = ["rank", "passage"]
+    wrote = F.when(~F.col("quoted"), F.col("message_id"))
+    within = Window.partitionBy(*key, "part").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    asked = events.withColumn("near", F.max(wrote).over(within)).where("quoted")
+    across = Window.partitionBy(*key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = events.groupBy(*key, "part").agg(F.max(wrote).alias("last")).withColumn("far", F.max("last").over(across))
+    found = asked.join(parts, [*key, "part"]).select("message_id", "rank", F.coalesce("near", "far").alias("writer"))
+    return found.where("writer IS NOT NULL")
+
+
 def reply_order(messages: DataFrame) -> DataFrame:
     """(message_id, conversation_id, depth, reply_to, text): the messages as conversations.
 
     `messages` has message_id, an integer that grows with time, and text. reply_to is the
-    earliest message that wrote a line which the message quotes at the first level;
-    the longest such line decides. conversation_id is the message that the chain of
-    replies leads back to, and depth the number of replies on the way: ordered by
-    (conversation_id, depth, message_id), every message follows what it answers. text has no
-    quotes. A message without quotes, or whose quotes nobody wrote before, begins a
-    conversation. Of rows that repeat a message_id the smallest text counts; a null
-    text is empty. Equal lines of many messages count once, for the earliest.
+    last message before that has all that the message quotes, down to as many levels as
+    possible. If none has all of its first level, each line there is traced to the last
+    message before that wrote it, and the earliest of these counts: who wrote all the
+    lines is no later. conversation_id is the message that the chain of replies leads
+    back to, and depth the number of replies on the way: ordered by (conversation_id,
+    depth, message_id), every message follows what it answers. text has no quotes. A
+    message without quotes, or whose quotes nobody wrote before, begins a conversation.
+    Of rows that repeat a message_id the smallest text counts; a null text is empty.
     """
     checkpoint_dir(messages.sparkSession)
     text = F.coalesce(F.min("text"), F.lit(""))
     messages = messages.groupBy("message_id").agg(text.alias("text")).withColumn("lines", F.split("text", "\n"))
     messages = messages.withColumn("own", F.filter("lines", lambda line: quote_level(line) == 0))
-    quoted = F.filter("lines", lambda line: quote_level(line) == 1)
+    each = F.transform(
+        "lines", lambda line, at: F.struct(quote_level(line).alias("level"), at.alias("at"), normalised(line).alias("line"))
+    )
+    said = messages.select("message_id", F.filter(each, lambda line: line.line != "").alias("said"))
+    # In order of time, so that each partition holds a range of messages.
+    said = said.orderBy("message_id").withColumn("part", F.spark_partition_id()).checkpoint()
+    up = F.transform(
+        F.filter("said", lambda line: line.level > 0),
+        lambda line: F.struct((line.level - 1).alias("level"), line["at"].alias("at"), line.line.alias("line")),
+    )
 
-    def passages(lines: Column) -> DataFrame:
-        each = messages.select("message_id", F.explode(lines).alias("line")).select("message_id", normalised(F.col("line")).alias("line"))
-        each = each.where("line != ''")
-        return each.select("message_id", F.sha2("line", 256).alias("passage"), F.length("line").alias("size"))
+    def events(lines: Column, quoted: bool) -> DataFrame:
+        return said.select("message_id", "part", F.lit(quoted).alias("quoted"), F.inline(passages(lines)))
 
-    # One row for each passage, so that a very common one makes no pairs.
-    written = passages(F.col("own")).groupBy("passage").agg(F.min("message_id").alias("writer"))
-    answers = passages(quoted).join(written, "passage").where("writer < message_id")
-    answers = answers.groupBy("message_id").agg(F.max_by("writer", F.struct("size", -F.col("writer"))).alias("reply_to"))
+    answers = last_writers(events(F.col("said"), False).union(events(up, True)))
+    answers = answers.groupBy("message_id").agg(F.max_by("writer", F.struct("rank", -F.col("writer"))).alias("reply_to"))
     replies = answers.select("message_id", "reply_to", F.col("reply_to").alias("up"), F.lit(1).cast("long").alias("depth"))
     # Each round doubles the way that `up` leads back. Chains that end there are done.
     going, done = replies.checkpoint(), replies.limit(0)

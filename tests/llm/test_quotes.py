@@ -34,6 +34,28 @@ def test_replies_follow_what_they_quote(spark):
     assert rows[3].text == "Then at ten." and rows[8].text == ""
 
 
+def test_repeated_texts_stay_in_their_conversation(spark):
+    # Made-up conversations that begin alike; the fourth message has the first one's words in another place.
+    messages = [
+        (1, "Hello"),
+        (2, "How can I help?\n> Hello"),
+        (3, "Good morning"),
+        (4, "How can I help?\n> Good morning"),
+        (5, "My order is late.\n> How can I help?\n> > Hello"),
+        (6, "Hello"),
+        (7, "How can I help?\n> Hello"),
+        (8, "My order is late.\n> How can I help?\n> > Hello"),
+        (9, "Which one?\n> My order is late.\n> > How can I help?"),
+        (10, "The order of Monday is late.\nHello"),
+        (11, "Hello"),
+        (12, "Sorry.\n> The order of Monday is late.\n> Hello\n> (cut)"),
+    ]
+    rows = reply_order(spark.createDataFrame(messages, "message_id long, text string").repartition(5)).collect()
+    assert {r.message_id: r.reply_to for r in rows} == {
+        1: None, 2: 1, 3: None, 4: 3, 5: 2, 6: None, 7: 6, 8: 7, 9: 8, 10: None, 11: None, 12: 10,
+    }
+
+
 def test_long_chain_and_empty_table(spark):
     chain = [(i, f"message {i}\n> message {i - 1}") for i in range(40)]
     messages = spark.createDataFrame(chain, "message_id long, text string")
