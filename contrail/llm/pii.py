@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters before a span in which context words count.
+#: Characters before and after a span in which context words count.
 CONTEXT_CHARS = 40
 #: Spans that score less are dropped.
 MIN_SCORE = 0.5
@@ -150,21 +150,27 @@ def _proposed(kind: Kind) -> str:
 def _spans(kind: Kind, text: Column) -> Column:
     """The kind's confirmed spans: what lies between the matches tells where each one is."""
     between = F.split(text, _proposed(kind), -1)
-    ahead = F.lit(rf"(?:{kind.pattern})(?=({kind.rest}))")
+    # Looked at, not consumed: the rest of the span, and the text after it.
+    ahead = F.lit(rf"(?:{kind.pattern})(?=({kind.rest})((?s:.{{0,{CONTEXT_CHARS}}})))")
     rests = F.regexp_extract_all(text, ahead, F.lit(1)) if kind.rest else F.array().cast("array<string>")
+    after = F.regexp_extract_all(text, ahead, F.lit(2))
     steps = F.arrays_zip(
-        between.alias("gap"), F.col(f"_{kind.name}").alias("match"), rests.alias("rest")
+        between.alias("gap"), F.col(f"_{kind.name}").alias("match"), rests.alias("rest"), after.alias("after")
     )
     empty = F.struct(
-        F.lit(0).alias("at"), F.lit(0).alias("free"), F.array().cast(_SPANS).alias("spans")
+        F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(0).alias("free"), F.array().cast(_SPANS).alias("spans")
     )
 
+    def last(*parts: Column) -> Column:
+        return F.right(F.concat(*(F.right(part, F.lit(CONTEXT_CHARS)) for part in parts)), F.lit(CONTEXT_CHARS))
+
     def step(state: Column, pair: Column) -> Column:
         match, rest = F.coalesce(pair.match, F.lit("")), F.coalesce(pair.rest, F.lit(""))
         start = state.at + F.length(pair.gap)
         at = start + F.length(match)
         stop = at + F.length(rest)
-        near = F.right(pair.gap, F.lit(CONTEXT_CHARS)).rlike(f"(?i){kind.context}")
+        before = last(state.before, pair.gap)
+        near = before.rlike(f"(?i){kind.context}") | F.coalesce(pair.after, F.lit("")).rlike(f"(?i){kind.context}")
         score = F.when(near, kind.score[1]).otherwise(kind.score[0])
         good = pair.match.isNotNull() & (score >= MIN_SCORE) & (start >= state.free)
         if kind.confirm:
@@ -172,7 +178,7 @@ def _spans(kind: Kind, text: Column) -> Column:
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), stop.alias("stop"), score.alias("score"))
         spans = F.when(good, F.concat(state.spans, F.array(span))).otherwise(state.spans)
         free = F.when(good, stop).otherwise(state.free)
-        return F.struct(at.alias("at"), free.alias("free"), spans.alias("spans"))
+        return F.struct(at.alias("at"), last(before, match).alias("before"), free.alias("free"), spans.alias("spans"))
 
     return F.aggregate(steps, empty, step, lambda state: state.spans)
 

@@ -51,7 +51,7 @@ def test_checksums_and_context_decide(documents):
     spans = {(s.kind, text[s.start : s.stop]) for s in found}
     assert ("iban", "GB82 WEST 1234 5698 7654 32") in spans
     assert not any("7654 33" in span for kind, span in spans if kind == "iban")
-    assert ("ssn", "078-05-1120") in spans and ("ssn", "078-05-1121") not in spans
+    assert ("ssn", "078-05-1120") in spans and ("ssn", "078-05-1121") in spans
 
 
 def found_in(documents, kind: str, texts: list[str]) -> list[list[str]]:
@@ -66,5 +66,13 @@ def test_ibans_end_where_their_country_ends_them(documents):
     assert found_in(documents, "iban", texts) == [[gb], [gb], [gb, de, gb], [gb], [], [de]]
 
 
+def test_context_is_near_on_either_side(documents):
+    # Made-up numbers.
+    one, two, three = "078-05-1120", "078-05-1121", "078-05-1122"
+    far = "x" * 40
+    texts = [f"ssn {one}, {two}, {three}", f"{one} is my SSN", f"ssn {far} {one}", f"{one} {far} ssn", f"{one} 😀\n{two} ssn"]
+    assert found_in(documents, "ssn", texts) == [[one, two, three], [one], [], [], [one, two]]
+
+
 def test_empty_table(documents):
     assert find_personal_data(documents([])).count() == 0
