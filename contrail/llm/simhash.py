@@ -59,9 +59,25 @@ def simhash_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without those that a smaller doc_id of their group stands for."""
-    groups = simhash_groups(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group: the one with the smallest doc_id.
+
+    Of rows that repeat this doc_id in the group, the one with the smallest fingerprint
+    and text stays. Rows without a doc_id all stay.
+    """
+    groups = simhash_groups(docs, shingle_words, max_bits).checkpoint()
+    repeated = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id").checkpoint()
+    others = groups.where("doc_id != component_id").select("doc_id")
+    if repeated.isEmpty():
+        return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    # A repeated doc_id does not tell which of its texts is meant; the fingerprint does.
+    kept = docs.join(others.union(repeated), "doc_id", "left_anti").select(docs.columns)
+    row = F.struct(*docs.columns).alias("row")
+    prints = _fingerprints(shingle_words)(F.col("text").cast("binary")).alias("fingerprint")
+    rows = docs.join(repeated, "doc_id", "left_semi").select("doc_id", prints, row)
+    first = groups.where("doc_id = component_id").select("doc_id", "fingerprint").distinct()
+    rows = rows.join(first, ["doc_id", "fingerprint"], "left_semi")
+    best = rows.groupBy("doc_id").agg(F.min_by("row", F.struct("fingerprint", "row.text")).alias("row"))
+    return kept.union(best.select("row.*"))
 
 
 def near_links(nodes: DataFrame, max_bits: int, shard_size: int = SHARD_SIZE) -> DataFrame:

@@ -41,6 +41,14 @@ def test_groups_agree_with_brute_force(documents):
     assert {r.doc_id for r in kept.collect()} == set(groups.values())
 
 
+def test_rows_that_repeat_a_doc_id(spark):
+    one, two, three = (" ".join(random.Random(i).choices("alpha beta gamma delta eps zeta".split(), k=50)) for i in range(3))
+    rows = [(1, one), (1, one), (2, one), (2, two), (3, two), (4, three), (None, "x")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.where("doc_id IS NOT NULL").collect())) == [(1, one), (2, two), (4, three)]
+    assert kept.where("doc_id IS NULL").count() == 1
+
+
 def test_long_text_is_hashed_in_parts(monkeypatch):
     text = " ".join(str(i * i % 101) for i in range(5000)).encode()
     whole = fingerprint(text, 4)
