@@ -63,7 +63,7 @@ def write_and_read_tokens(docs: DataFrame, tokenizer_file: str | None = None) ->
     """Write the documents' token files to a new scratch folder and return the digest of what they hold."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = scratch_path(docs.sparkSession, "tokens")
-    token_files.write_token_files(docs, path, tokenizer_file, END_ID, drops_white_space=True)
+    token_files.write_token_files(docs, path, tokenizer_file, END_ID, plain_words=True)
     return token_files.read_token_files(docs.sparkSession, path, lambda ids: zlib.crc32(ids.tobytes()))
 
 

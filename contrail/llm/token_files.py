@@ -18,7 +18,6 @@ any range without the rest.
 from __future__ import annotations
 
 import os
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -32,7 +31,11 @@ from tokenizers import Tokenizer
 
 BLOCK_IDS = 1 << 18
 #: A Python worker remembers the encodings of up to twice so many words.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
+#: Ids whose bits are spread out at a time; a multiple of 8, so that each part fills its bytes.
+PACKED_AT_ONCE = 1 << 16
+#: Marks at the end of a word that the tokenizer splits off. An apostrophe may begin a contraction.
+_END_MARKS = b'.,;:!?#$%&*|)"'
 
 _BLOCK = pa.schema(
     [
@@ -49,29 +52,42 @@ _BLOCK_DDL = "shard int, first long, doc_ids array<long>, ends array<long>, bits
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids below 2 ** bits, in `bits` bits each."""
-    wide = np.ascontiguousarray(ids, ">u4").view(np.uint8).reshape(-1, 4)
-    return np.packbits(np.unpackbits(wide, axis=1)[:, 32 - bits :]).tobytes()
+    if bits == 16:
+        return ids.astype(">u2").tobytes()
+
+    def part(some: np.ndarray) -> bytes:
+        wide = some.astype(">u4").view(np.uint8).reshape(-1, 4)
+        return np.packbits(np.unpackbits(wide, axis=1)[:, 32 - bits :]).tobytes()
+
+    return b"".join(part(ids[at : at + PACKED_AT_ONCE]) for at in range(0, len(ids), PACKED_AT_ONCE))
 
 
 def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     """Ids start to stop - 1 of a packed block."""
-    at, end = start * bits, stop * bits
-    part = np.unpackbits(np.frombuffer(packed, np.uint8)[at // 8 : -(-end // 8)])
-    wide = np.zeros((stop - start, 32), np.uint8)
-    wide[:, 32 - bits :] = part[at % 8 : at % 8 + end - at].reshape(-1, bits)
-    return np.packbits(wide).view(">u4").astype("<u4")
+    if bits == 16:
+        return np.frombuffer(packed, ">u2", stop - start, 2 * start).astype("<u4")
+    ids = np.empty(stop - start, "<u4")
+    for first in range(start, stop, PACKED_AT_ONCE):
+        last = min(first + PACKED_AT_ONCE, stop)
+        at, end = first * bits, last * bits
+        part = np.unpackbits(np.frombuffer(packed, np.uint8)[at // 8 : -(-end // 8)])
+        wide = np.zeros((last - first, 32), np.uint8)
+        wide[:, 32 - bits :] = part[at % 8 : at % 8 + end - at].reshape(-1, bits)
+        ids[first - start : last - start] = np.packbits(wide).view(">u4")
+    return ids
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, drops_white_space: bool, block_ids: int = BLOCK_IDS
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, plain_words: bool, block_ids: int = BLOCK_IDS
 ) -> None:
     """Encode every whole text and write the ids, end_id after each document, to a new folder `path`.
 
     Documents are put in doc_id order by ranges, so no task holds more than a
     range; rows that repeat a doc_id follow each other. A null text is empty.
-    drops_white_space says that the tokenizer gives white space no tokens and joins
-    neither words over it nor a letter or digit with a full stop or comma. Words are
-    then encoded one by one and remembered, which gives the same ids in less time.
+    plain_words says that the tokenizer gives white space no tokens, ignores the case of
+    A-Z outside of special tokens, which hold a <, and joins neither words over white
+    space nor a letter or digit with marks after it. Words are then encoded once and
+    remembered, which gives the same ids in less time.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -79,7 +95,7 @@ def write_token_files(
     bits = max(1, (size - 1).bit_length())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(shared.value, drops_white_space)
+        encode = _encoder(shared.value, plain_words)
         end = np.array([end_id], "<u4").tobytes()
         shard, first = TaskContext.get().partitionId(), 0
         doc_ids, ends, ids, n = [], [], [], 0
@@ -109,37 +125,54 @@ def write_token_files(
 
 
 @lru_cache(maxsize=1)  # a worker runs many tasks
-def _encoder(definition: str, drops_white_space: bool):
+def _encoder(definition: str, plain_words: bool):
     """A function from a text's bytes to its ids as little-endian 32-bit integers."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps the cores busy
     tokenizer = Tokenizer.from_str(definition)
 
-    def ids_of(raws: list[bytes]) -> list[bytes]:
-        texts = [raw.decode("utf-8", "replace") for raw in raws]
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in encodings]
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    if not drops_white_space:
-        return lambda raw: ids_of([raw])[0]
+    if not plain_words:
+        return lambda raw: ids_of(raw.decode("utf-8", "replace")).tobytes()
     known: dict[bytes, bytes] = {}
     older: dict[bytes, bytes] = {}
+    stop = ids_of(".")
+
+    def learn(words: list[bytes]) -> None:
+        """Encode many words as one text, with a full stop after each."""
+        texts = [word.decode("utf-8", "replace") for word in words]
+        lettered = [(word, text) for word, text in zip(words, texts) if text.isalpha()]
+        ids = ids_of(" . ".join([text for _, text in lettered] + [""]))
+        ends = np.flatnonzero(ids == stop[0]).tolist()
+        if len(stop) == 1 and len(ends) == len(lettered):
+            packed = ids.tobytes()
+            starts = [0, *(end + 1 for end in ends)]
+            known.update((word, packed[4 * a : 4 * b]) for (word, _), a, b in zip(lettered, starts, ends))
+        known.update((word, ids_of(text).tobytes()) for word, text in zip(words, texts) if word not in known)
 
     def encode(raw: bytes) -> bytes:
         nonlocal known, older
-        words = raw.split()
-        new = set(words).difference(known)
-        if new and len(known) + len(new) > KNOWN_WORDS:
-            older, known, new = known, {}, set(words)
-        if new:
+        words = (raw if b"<" in raw else raw.lower()).split()
+        found = list(map(known.get, words))
+        if None in found:
+            new = {word for word, ids in zip(words, found) if ids is None}
+            if len(known) + len(new) > KNOWN_WORDS:
+                older, known, new = known, {}, set(words)
             known.update((word, older[word]) for word in new if word in older)
-            new = new.difference(known)  # looks up each new word; difference_update would go through all known ones
-            ends = {word: stem for word in new if (stem := word.rstrip(b".,")) != word and stem[-1:].isalnum()}
-            marks = {word[len(stem) :] for word, stem in ends.items()}
-            plain = list((new.difference(ends) | marks | set(ends.values())).difference(known))
+            new = [word for word in new if word not in known]
+            ends = {}
+            for word in new:
+                stem = word.rstrip(_END_MARKS)
+                if stem != word and stem.decode("utf-8", "replace")[-1:].isalnum():
+                    ends[word] = stem, word[len(stem) :]
+            plain = {word for word in new if word not in ends}.union(*ends.values())
+            plain = [word for word in plain if word not in known]
             for at in range(0, len(plain), 1000):
-                known.update(zip(plain[at : at + 1000], ids_of(plain[at : at + 1000])))
-            known.update((word, known[stem] + known[word[len(stem) :]]) for word, stem in ends.items())
-        return b"".join(map(known.__getitem__, words))
+                learn(plain[at : at + 1000])
+            known.update((word, known[stem] + known[marks]) for word, (stem, marks) in ends.items())
+            found = map(known.__getitem__, words)
+        return b"".join(found)
 
     return encode
 
