@@ -13,7 +13,18 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import contamination, licenses, mixing, pii, quality, sharding, simhash, token_files, url_filter
+from contrail.llm import (
+    contamination,
+    credentials,
+    licenses,
+    mixing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    token_files,
+    url_filter,
+)
 from contrail.session import scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -134,7 +145,20 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base_sha256 is a checksum of the spans of these four kinds; spans lists all kinds.
     """
     found = pii.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
-    spans, base = F.col("personal_data"), ("email", "ip", "card", "phone")
+    return _span_summary(found, "personal_data", ("email", "ip", "card", "phone"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many assigned secrets, access keys and long hexadecimal numbers it holds, and where.
+
+    base_sha256 is a checksum of the spans of these three kinds; spans lists all kinds.
+    """
+    found = credentials.find_credentials(_table(spark, folder, "documents").select("doc_id", "text"))
+    return _span_summary(found, "credentials", tuple(credentials.KINDS))
+
+
+def _span_summary(found: DataFrame, column: str, base: tuple[str, ...]) -> DataFrame:
+    spans = F.col(column)
     of_base = F.filter(spans, lambda s: s.kind.isin(*base))
     kinds = F.transform(spans, lambda s: s.kind)
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
