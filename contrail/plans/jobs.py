@@ -96,7 +96,7 @@ def run_reports(
             report_rows = report_rows.repartition(partitions, "AIRLINE")
         path = f"{output_root.rstrip('/')}/{report}"
         codec = "gzip" if report in GZIP_REPORTS else None
-        writes.append(lambda df=report_rows, path=path, codec=codec: write_report(df, path, [], codec))
+        writes.append(lambda df=report_rows, path=path, codec=codec: write_report(df, path, [], codec, computed=True))
         folders[report] = path
     run_concurrently(writes)
     stacked = stack_reports(summary, ["row_count", *reports], k) if keep_rows else None

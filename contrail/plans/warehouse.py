@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import aggregates, approx, forecast, layout, lookup, quality, topk
+from contrail.operators import aggregates, airports, approx, connections, forecast, layout, lookup, punctuality, quality, topk
 from contrail.plans import jobs
 from contrail.schema import REPORT_SCHEMAS
 from contrail.session import checkpoint_dir, scratch_path
-from contrail.sources import csv, sinks
+from contrail.sources import csv, months, sinks
 from contrail.sources.ingest import ingest as land
 from contrail.sources.ingest import replace_table
 
@@ -267,3 +267,38 @@ def delay_propagation(spark: SparkSession, root: str) -> DataFrame:
 def arrival_delay_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Flights from October on with a forecast of their arrival delay, learnt from the months before."""
     return forecast.arrival_delay_forecast(flights(spark, root))
+
+
+def missed_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code and airport: planned connections, and those that broke."""
+    return connections.missed_connections(flights(spark, root))
+
+
+def delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per route and month, and per route and year: median and 90th percentile of the departure delay."""
+    return punctuality.delay_quantiles(flights(spark, root))
+
+
+def rolling_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code and calendar day: the share of arrivals on time over the last 28 days."""
+    return punctuality.rolling_punctuality(flights(spark, root))
+
+
+def mix_adjusted_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code: the mean departure delay, and the one to expect at its airports and in its months."""
+    return punctuality.mix_adjusted_delay(flights(spark, root))
+
+
+def corrected_months(spark: SparkSession, root: str) -> DataFrame:
+    """Land the CSV lines by flight month; per monthly load, what it changed in each flight month."""
+    landed = scratch_path(spark, "by-month") + "/flights"
+    months.land_by_month(table(spark, root, "flight_lines"), table(spark, root, "flight_files"), landed)
+    return months.month_changes(months.read_by_month(spark, landed))
+
+
+def airport_code_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Write the flights with numeric airport codes replaced by letter codes; returns which stands for which."""
+    checkpoint_dir(spark)
+    matches = airports.airport_code_matches(flights(spark, root)).checkpoint()
+    replace_table(airports.unify_airport_codes(flights(spark, root), matches), scratch_path(spark, "unified") + "/flights")
+    return matches

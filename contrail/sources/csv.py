@@ -24,6 +24,10 @@ an integer field is non-empty and unreadable ('bad_integer').
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,10 +76,41 @@ def _parsed(lines: DataFrame, schema: T.StructType, alias: str) -> DataFrame:
     return lines.withColumn(alias, F.from_csv(F.col("text"), schema.simpleString(), _PARSE_OPTIONS))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Typed flight rows from a table of landed CSV lines, one per data line."""
-    parsed = _parsed(data_lines(lines), FLIGHT_SCHEMA, "_r")
-    return parsed.select(*[F.col("_r")[c].alias(c) for c in FLIGHT_COLUMNS])
+def parse_lines(lines: DataFrame, keep: list[str] = []) -> DataFrame:
+    """Typed flight rows from a table of landed CSV lines, one per data line.
+
+    `keep` names other columns of the lines that stay after the flight columns.
+    """
+    return _typed(data_lines(lines), keep)
+
+
+def _typed(lines: DataFrame, keep: list[str]) -> DataFrame:
+    parsed = _parsed(lines, FLIGHT_SCHEMA, "_r")
+    return parsed.select(*[F.col("_r")[c].alias(c) for c in FLIGHT_COLUMNS], *keep)
+
+
+def parse_text(lines: DataFrame) -> DataFrame:
+    """Typed flight rows from CSV files read as text, batch or stream, one per data line.
+
+    `lines` comes from Spark's text source. Line 1 of each file is the first row of the
+    part that begins at its start; the rows of a part follow each other. Unlike Spark's
+    CSV reader, this keeps lines of white space only.
+    """
+    part = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    begins = F.col("_metadata.file_block_start") == 0
+    marked = lines.select(F.xxhash64(part).alias("part"), begins.alias("begins"), F.col("value").alias("text"))
+
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if batch.num_rows:
+                parts = batch.column("part").to_numpy()
+                first = np.append(parts[0] != last, parts[1:] != parts[:-1])
+                last = parts[-1]
+                yield batch.filter(pa.array(~(first & batch.column("begins").to_numpy(zero_copy_only=False)))).select(["text"])
+
+    rows = marked.mapInArrow(without_headers, "text string").where("text != ''")
+    return _typed(rows, [])
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

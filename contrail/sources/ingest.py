@@ -14,11 +14,10 @@ def ingest(spark: SparkSession, source: str | list[str], destination: str, fmt:
     """Parse the flights at `source` once and land them as Parquet at `destination`.
 
     The source is CSV files, or with fmt='lines' a Parquet table of landed CSV
-    lines. The new table is written beside the destination and takes its place
-    only when it is complete, so a failed load leaves the earlier copy as it was.
-    A replaced copy is moved to `<destination>.replaced-<id>`, for its owner to
-    delete. The source is only read; a destination that holds it, or lies inside
-    a source folder, is refused. Returns the landed table.
+    lines. A table landed there before is replaced when the new one is complete: a
+    failed load leaves it as it was, a successful one leaves nothing of it. The source
+    is only read; a destination that holds it, or lies inside a source folder, is
+    refused. Returns the landed table.
     """
     sources = [source] if isinstance(source, str) else source
     refuse_overlap(spark, sources, destination)
@@ -26,17 +25,20 @@ def ingest(spark: SparkSession, source: str | list[str], destination: str, fmt:
     return replace_table(flights, destination)
 
 
-def replace_table(flights: DataFrame, destination: str) -> DataFrame:
-    """Write `flights` beside the destination, then put it there as `ingest` says."""
-    spark, run = flights.sparkSession, uuid.uuid4().hex
-    destination = destination.rstrip("/")
-    flights.write.parquet(f"{destination}.new-{run}")
+def replace_table(rows: DataFrame, destination: str) -> DataFrame:
+    """Write `rows` as the table at `destination` in place of an earlier one, as `ingest` says.
+
+    They are written beside it first. If nothing is there, that copy is moved into place.
+    Else Spark overwrites the earlier table with it, which only copies Parquet, and the
+    first copy goes. Should that step fail, the complete first copy stays.
+    """
+    spark, staged = rows.sparkSession, f"{destination.rstrip('/')}.new-{uuid.uuid4().hex}"
+    rows.write.parquet(staged)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     files = path(destination).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    moves = [(f"{destination}.new-{run}", destination)]
     if files.exists(path(destination)):
-        moves.insert(0, (destination, f"{destination}.replaced-{run}"))
-    for old, new in moves:
-        if not files.rename(path(old), path(new)):
-            raise OSError(f"could not move {old} to {new}")
+        spark.read.parquet(staged).write.mode("overwrite").parquet(destination)
+        files.delete(path(staged), True)
+    elif not files.rename(path(staged), path(destination)):
+        raise OSError(f"could not move {staged} to {destination}")
     return spark.read.parquet(destination)

@@ -14,6 +14,8 @@ from urllib.parse import unquote, urlsplit
 from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 
+from contrail.session import checkpoint_dir
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of `path` (scheme and authority included)."""
@@ -59,15 +61,24 @@ def refuse_overlap(spark: SparkSession, sources: Iterable[str], target: str) ->
             raise ValueError(f"refusing to write {target}: it lies inside the input {source}")
 
 
-def write_report(df: DataFrame, path: str, sources: Iterable[str], compression: str | None = None) -> str:
+def write_report(
+    df: DataFrame, path: str, sources: Iterable[str], compression: str | None = None, computed: bool = False
+) -> str:
     """Write `df` as CSV part files with a header, replacing the folder at `path`.
 
+    The report is computed in full before Spark touches the folder, so a report that
+    fails leaves the earlier one as it was. `computed` says that this is done: `df`
+    reads a checkpointed or kept summary.
+
     `sources` are the files or folders that the report is computed from; a path that
     holds one of them or lies inside one is refused. Pass none if that is already
     checked. `compression` is a codec name such as 'gzip'. Text is written without
     surrounding spaces, NULL as an empty field.
     """
     refuse_overlap(df.sparkSession, sources, path)
+    if not computed:
+        checkpoint_dir(df.sparkSession)
+        df = df.checkpoint()
     writer = df.write.mode("overwrite").option("header", True)
     if compression:
         writer = writer.option("compression", compression)

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.operators.summary import flight_summary, report_from_summary, stack_reports, summary_sets
 from contrail.plans.jobs import GZIP_REPORTS
 from contrail.schema import FLIGHT_SCHEMA, STACKED_SCHEMA
+from contrail.sources.csv import parse_text
 from contrail.sources.sinks import refuse_overlap, run_concurrently, write_report
 
 
@@ -40,19 +41,20 @@ def read_flight_stream(
 ) -> DataFrame:
     """New flight files in `source_dir` as a stream with the fixed 31-column schema.
 
+    CSV files are read as text, so that every line counts (see parse_text).
     `options` pass through to Spark's file source, for example
     {"cleanSource": "archive", "sourceArchiveDir": ...} to move read files out
     of a large landing folder so that each listing stays short.
     """
-    reader = spark.readStream.schema(FLIGHT_SCHEMA)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     if fmt == "csv":
-        return reader.option("header", True).option("enforceSchema", True).csv(source_dir)
+        return parse_text(reader.text(source_dir))
     if fmt == "parquet":
-        return reader.parquet(source_dir)
+        return reader.schema(FLIGHT_SCHEMA).parquet(source_dir)
     raise ValueError(f"unknown flight format {fmt!r}")
 
 
@@ -76,7 +78,7 @@ def _writer(output_root: str, reports: list[str], k: int, write_csv: bool):
                     codec = "gzip" if report in GZIP_REPORTS else None
                     rows = report_from_summary(kept, report, k)
                     path = f"{root}/{report}"
-                    writes.append(lambda rows=rows, path=path, codec=codec: write_report(rows, path, [], codec))
+                    writes.append(lambda rows=rows, path=path, codec=codec: write_report(rows, path, [], codec, True))
             run_concurrently(writes)
         finally:
             kept.unpersist()

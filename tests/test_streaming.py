@@ -9,7 +9,7 @@ from contrail.operators import aggregates
 from contrail.plans import jobs
 from contrail.schema import FLIGHT_COLUMNS
 from contrail.sources import csv
-from contrail.streaming.ingest import start_csv_ingest
+from contrail.streaming.ingest import start_csv_ingest, start_distinct_ingest
 from contrail.streaming.reports import read_flight_stream, read_report_rows, start_report_stream
 from tests.helpers import flights_from, rows_of
 from tests.test_aggregates import GOLDEN, ODD_CODES
@@ -142,3 +142,29 @@ def test_stream_batch_failing_midway_is_replayed_exactly_once(spark, tmp_dir, mo
     _run(start)
     batch = jobs.optimized_report(spark, staged, tmp_dir + "/batch", keep_rows=True)
     assert rows_of(read_report_rows(spark, out)) == rows_of(batch.rows)
+
+
+def test_csv_stream_keeps_lines_of_white_space(spark, tmp_dir):
+    """Made-up files: lines of spaces, a blank line 1, a repeated header and one line without a break."""
+    lines = [("a.csv", 1, "any,header"), ("a.csv", 2, " "), ("a.csv", 3, "2021,1,1"), ("a.csv", 4, ""), ("a.csv", 5, "\t")]
+    lines += [("b.csv", 1, ""), ("b.csv", 2, "2021,1,2"), ("b.csv", 3, "any,header"), ("c.csv", 1, "2021,1,3")]
+    watched = _write_files(lines, tmp_dir + "/incoming")
+    _run(lambda: start_csv_ingest(spark, watched, tmp_dir + "/landed", tmp_dir + "/ckpt"))
+    table = spark.createDataFrame(lines, "file_name string, line_no long, text string")
+    assert rows_of(spark.read.parquet(tmp_dir + "/landed")) == rows_of(csv.parse_lines(table))
+    assert spark.read.parquet(tmp_dir + "/landed").count() == 5
+
+
+def test_distinct_stream_lands_each_record_once(spark, tmp_dir):
+    table = flights_from(spark, GOLDEN + ODD_CODES)
+    watched, landed, ckpt = tmp_dir + "/incoming", tmp_dir + "/landed", tmp_dir + "/ckpt"
+
+    def start():
+        return start_distinct_ingest(read_flight_stream(spark, watched, "parquet"), landed, ckpt)
+
+    for rows in (table.limit(3), table.union(table), table.limit(2)):
+        rows.write.mode("append").parquet(watched)
+        _run(start)
+    got = spark.read.parquet(landed)
+    assert got.columns == FLIGHT_COLUMNS
+    assert rows_of(got) == rows_of(table.distinct())

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from contrail.operators import aggregates, layout, lookup, quality, topk
+from contrail.operators import aggregates, connections, layout, lookup, punctuality, quality, topk
 from contrail.plans import jobs, warehouse
 from contrail.session import checkpoint_dir, scratch_path
-from contrail.sources import csv
+from contrail.sources import csv, months
 from tests.helpers import duck, duck_tables, rows_of
 
 CASES = {
@@ -40,6 +40,10 @@ CASES = {
     "clean_flights": quality.CLEAN_FLIGHTS_SQL,
     "late_arrivals_by_month": quality.LATE_ARRIVALS_BY_MONTH_SQL,
     "delay_propagation": quality.DELAY_PROPAGATION_SQL,
+    "missed_connections": connections.MISSED_CONNECTIONS_SQL,
+    "rolling_punctuality": punctuality.ROLLING_PUNCTUALITY_SQL,
+    "mix_adjusted_delay": punctuality.MIX_ADJUSTED_DELAY_SQL,
+    "corrected_months": months.CORRECTED_MONTHS_SQL,
     "csv_scan": csv.CSV_SCAN_SQL,
     "csv_row_count": csv.CSV_ROW_COUNT_SQL,
     "ingest": csv.CSV_SCAN_SQL,
