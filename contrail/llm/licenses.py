@@ -62,6 +62,7 @@ class NoticeIndex:
         self.known: dict[bytes, int] = {}
         hashes = [self.hashes([w for s in sorted(shingles) for w in s])[::SHINGLE_WORDS] for _, shingles in self.notices]
         self.values = [[int((h * a + b).min()) for h in hashes] for a, b in self.bands]
+        self.sorted = np.unique(np.concatenate(hashes))
 
     def hashes(self, words: list[bytes]) -> np.ndarray:
         """A hash of the shingle that begins at each word."""
@@ -80,6 +81,14 @@ class NoticeIndex:
         shingles, found = self.hashes(words), set()
         if not len(shingles):
             return found
+        # A band can only agree where a shingle of some notice is. So only the stretches around these are compared.
+        at = np.searchsorted(self.sorted, shingles).clip(max=len(self.sorted) - 1)
+        stretch = max(self.halves)
+        here = np.unique(np.flatnonzero(self.sorted[at] == shingles) // stretch)
+        here = np.unique(np.concatenate([here - 1, here, here + 1]).clip(0, (len(shingles) - 1) // stretch))
+        if not len(here):
+            return found
+        shingles = np.concatenate([shingles[i * stretch : (i + 1) * stretch] for i in here])
         for (a, b), values in zip(self.bands, self.values):
             mixed = shingles * a + b
             windows, least, size = {}, mixed, 1
@@ -88,7 +97,8 @@ class NoticeIndex:
                 windows[half], size = np.minimum(least, np.append(least[1:], least[-1])), half
             for notice, (half, value) in enumerate(zip(self.halves, values)):
                 for at in np.flatnonzero(windows[half] == np.uint64(value)):
-                    found.add((notice, int(at) * half, (int(at) + 2) * half + SHINGLE_WORDS - 1))
+                    first = int(here[at * half // stretch]) * stretch + int(at) * half % stretch
+                    found.add((notice, first, first + 2 * half + SHINGLE_WORDS - 1))
         return found
 
     def verify(self, words: list[bytes], notice: int) -> list[tuple[int, int, int]]:
