@@ -154,11 +154,13 @@ def tree_links(members: list[tuple[int, int]], radius: int) -> list[tuple[int, i
     """Links between the nodes of one shard: (node, a node of the same group).
 
     `members` are (fingerprint, node). Each is looked up in the BK-tree of those
-    before it, then hung into the tree.
+    before it, then hung into the tree. Subtrees that lie in its group already are left
+    out, so a large group of near fingerprints takes no more time than others.
     """
     prints = [p & ALL_BITS for p, _ in members]
     children: list[dict[int, int]] = [{} for _ in members]
     group = list(range(len(members)))
+    alike = [True] * len(members)  # whether all nodes from here down were in one group when they came
 
     def top(i: int) -> int:
         while group[i] != i:
@@ -166,21 +168,30 @@ def tree_links(members: list[tuple[int, int]], radius: int) -> list[tuple[int, i
         return i
 
     for new in range(1, len(members)):
+        # Down to the new node's place first: the nodes on the way are likely to be near.
+        path, own, place = [], new, 0
+        while place is not None:
+            path.append(place)
+            distance = (prints[new] ^ prints[place]).bit_count()
+            if distance <= radius:
+                group[own] = own = top(place)
+            place = children[place].get(distance)
         to_visit = [0]
         while to_visit:
             at = to_visit.pop()
-            distance = (prints[new] ^ prints[at]).bit_count()
-            if distance <= radius:
-                group[top(at)] = top(new)
+            if alike[at] and (group[at] == own or group[at] != at and top(at) == own):
+                continue
+            away = (prints[new] ^ prints[at]).bit_count()
+            if away <= radius:
+                group[own] = own = top(at)
             below = children[at]
             if len(below) > 2 * radius + 1:
-                to_visit += [below[d] for d in range(distance - radius, distance + radius + 1) if d in below]
+                to_visit += [below[d] for d in range(away - radius, away + radius + 1) if d in below]
             else:
-                to_visit += [child for d, child in below.items() if abs(d - distance) <= radius]
-        at = 0
-        while (distance := (prints[new] ^ prints[at]).bit_count()) in children[at]:
-            at = children[at][distance]
-        children[at][distance] = new
+                to_visit += [child for d, child in below.items() if abs(d - away) <= radius]
+        for at in path:
+            alike[at] = alike[at] and top(at) == own
+        children[path[-1]][distance] = new
     return [(members[i][1], members[top(i)][1]) for i in range(len(members)) if top(i) != i]
 
 

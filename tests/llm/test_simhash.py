@@ -3,10 +3,12 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 import xxhash
 
+from contrail.llm import components
 from contrail.llm.components import connected_components
-from contrail.llm.simhash import drop_near_duplicates, fingerprint, near_links, simhash_groups
+from contrail.llm.simhash import drop_near_duplicates, fingerprint, near_links, simhash_groups, tree_links
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -81,3 +83,27 @@ def test_components_of_a_long_chain_and_a_loop(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(5, 5), (70, 71), (71, 72), (72, 70), (71, 70), (3, 60)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
     assert dict(found.collect()) == {i: 3 for i in range(10, 61)} | {71: 70, 72: 70}
+
+
+def test_components_where_some_nodes_have_most_links(spark, monkeypatch):
+    monkeypatch.setattr(components, "SHARES", 10)
+    links = [(0, i) for i in range(1, 200)] + [(500, i) for i in range(150, 400)] + [(i, i + 1) for i in range(600, 640)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.node: r.component for r in found} == {i: 0 for i in [*range(1, 400), 500]} | {i: 600 for i in range(601, 641)}
+
+
+@pytest.mark.parametrize("flips", [2, 6, 20])
+def test_tree_joins_what_is_near(flips):
+    rng = random.Random(flips)
+    prints = [rng.getrandbits(64) for _ in range(5)]
+    prints += [prints[i % 5] ^ sum({1 << rng.randrange(64) for _ in range(rng.randint(1, flips))}) for i in range(400)]
+    prints = list(dict.fromkeys(prints))
+
+    def groups(links: list[tuple[int, int]]) -> list[int]:
+        group = list(range(len(prints)))
+        for a, b in links:
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+        return group
+
+    pairs = [(a, b) for a in range(len(prints)) for b in range(a) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    assert groups(tree_links([(p, i) for i, p in enumerate(prints)], 4)) == groups(pairs)
