@@ -25,7 +25,7 @@ from contrail.llm import (
     token_files,
     url_filter,
 )
-from contrail.session import scratch_path
+from contrail.session import checkpoint_dir, scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words of the mix for each word of the corpus.
@@ -87,8 +87,9 @@ def mix_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its size, its source's size and target, and the words that the mix takes of it."""
+    checkpoint_dir(spark)
     docs = _table(spark, folder, "documents").select("doc_id", "source", word_count().alias("size"))
-    docs = docs.withColumn("sources", F.array("source"))
+    docs = docs.withColumn("sources", F.array("source")).checkpoint()  # words are counted once
     sizes = {name: size or 0 for name, size in docs.groupBy("source").agg(F.sum("size")).collect()}
     targets = mix_targets(sizes)
     rows = [(name, size, float(targets[name])) for name, size in sizes.items()]

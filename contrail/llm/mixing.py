@@ -12,15 +12,16 @@ from __future__ import annotations
 import math
 from collections import deque
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.session import checkpoint_dir
 
-#: Parts of a pattern's documents, dealt by a seeded hash.
-PARTS = 1024
-#: Documents, at least, among which the last words of a share are sought.
+#: A pattern's documents are ordered by a seeded hash of so many bits, and cut into so many parts at a time.
+HASH_BITS, PARTS = 52, 1024
+#: About how many documents the part has in which the last words of a share are sought.
 LAST_DOCUMENTS = 2000
 
 
@@ -102,20 +103,20 @@ def mix_documents(docs: DataFrame, targets, copies: int = 2, seed: int = 42) ->
     No document is taken over `copies` times. What a source gets differs from its
     target by less than a document. Documents are drawn by the hash of doc_id and
     seed, so reruns agree and rows that repeat a doc_id are taken together.
-    Sources that the targets lack get nothing. The driver holds up to 1024 rows
-    for each pattern of memberships, and the last documents of each share.
+    Sources that the targets lack get nothing. Of each pattern of memberships, the driver
+    holds one row and the tasks a few thousand doc_ids, however many documents there are.
     A column already named copies is replaced.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    part = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(PARTS))
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - HASH_BITS)
     members = F.array_sort(F.array_distinct("sources"))
-    sizes = docs.select("doc_id", members.alias("members"), F.coalesce("size", F.lit(0)).alias("size")).checkpoint()
-    parts: dict[tuple, dict[int, tuple[int, int]]] = {}
-    sums = sizes.groupBy("members", part.alias("part")).agg(F.count(F.lit(1)), F.sum("size"))
-    for names, number, n, words in sums.collect():
-        parts.setdefault(tuple(names or ()), {})[number] = (n, words)
-    patterns = {names: sum(words for _, words in parts[names].values()) for names in sorted(parts, key=repr)}
+    sizes = docs.select("doc_id", members.alias("members"), F.coalesce("size", F.lit(0)).alias("size"))
+    # Rows that repeat a doc_id are taken together.
+    sizes = sizes.groupBy("members", "doc_id").agg(F.sum("size").alias("size")).withColumn("order", order).checkpoint()
+    sums = sizes.groupBy("members").agg(F.count(F.lit(1)), F.sum("size")).collect()
+    sums = {tuple(names or ()): (n, words) for names, n, words in sorted(sums, key=repr)}
+    patterns = {names: words for names, (_, words) in sums.items()}
     if callable(targets):
         by_source: dict[str | None, int] = {}
         for names, words in patterns.items():
@@ -124,52 +125,73 @@ def mix_documents(docs: DataFrame, targets, copies: int = 2, seed: int = 42) ->
         targets = targets(by_source)
     taken = route_words(patterns, targets, copies)
 
-    plan = []
+    # Where each share ends: the documents before `low` are in, those from `high` on are not.
+    cuts = []
     for number, (names, words) in enumerate(patterns.items()):
         whole, rest = divmod(taken[names], words) if words else (0, 0)
-        low, high, rest = _last_parts(parts[names], rest)
-        plan.append((number, list(names), whole, low, high, rest))
-    kind = "_pattern int, _members array<string>, _whole long, _low int, _high int, _rest long"
-    plan = F.broadcast(spark.createDataFrame(plan, kind))
-    last = sizes.join(plan, F.col("members").eqNullSafe(F.col("_members"))).where(
-        part.between(F.col("_low"), F.col("_high") - 1)
-    )
-    # Each group is the few parts of a pattern's documents where its share ends.
-    chosen = last.groupBy("_pattern").applyInPandas(_fill, "_last_of int, _chosen long").checkpoint()
-    drawn = docs.withColumn("_part", part).withColumn("_of", members).drop("copies")
+        cuts.append((number, list(names), whole, 0, 1 << HASH_BITS if rest else 0, rest, sums[names][0]))
+    kind = "_pattern int, _members array<string>, _whole long, _low long, _high long, _rest long, _n long"
+
+    def in_last_part() -> DataFrame:
+        plan = F.broadcast(spark.createDataFrame(cuts, kind))
+        last = sizes.join(plan, F.coalesce("members", F.array()).eqNullSafe(F.col("_members")))
+        return last.where((F.col("order") >= F.col("_low")) & (F.col("order") < F.col("_high")))
+
+    while any(high > low and n >= 2 * LAST_DOCUMENTS for *_, low, high, _, n in cuts):
+        ends = {row["_pattern"]: tuple(row)[1:] for row in _part_of_end(in_last_part()).collect()}
+        cuts = [(*cut[:3], *ends[cut[0]]) if cut[0] in ends else cut for cut in cuts]
+    chosen = in_last_part().groupBy("_pattern").applyInPandas(_fill, "_last_of int, _chosen long").checkpoint()
+
+    plan = F.broadcast(spark.createDataFrame(cuts, kind))
+    drawn = docs.withColumn("_order", order).withColumn("_of", members).drop("copies")
     drawn = drawn.join(plan, F.coalesce("_of", F.array()).eqNullSafe(F.col("_members")), "left")
     same = (F.col("_pattern") == F.col("_last_of")) & F.col("doc_id").eqNullSafe(F.col("_chosen"))
     drawn = drawn.join(F.broadcast(chosen), same, "left")
-    again = (F.col("_part") < F.col("_low")) | F.col("_last_of").isNotNull()
+    again = (F.col("_order") < F.col("_low")) | F.col("_last_of").isNotNull()
     return drawn.select(
         *[c for c in docs.columns if c != "copies"],
         (F.coalesce("_whole", F.lit(0)) + F.coalesce(again, F.lit(False)).cast("long")).alias("copies"),
     )
 
 
-def _last_parts(parts: dict[int, tuple[int, int]], words: int) -> tuple[int, int, int]:
-    """The parts [low, high) in which a share of `words` ends, and the words to draw there."""
-    if not words:
-        return 0, 0, 0
-    low, left = 0, words
-    while left > parts.get(low, (0, 0))[1]:
-        left -= parts.get(low, (0, 0))[1]
-        low += 1
-    high, n = low, 0
-    while n < LAST_DOCUMENTS and (low, high) != (0, PARTS):
-        at = high if high < PARTS else low - 1
-        low, high = min(low, at), max(high, at + 1)
-        n += parts.get(at, (0, 0))[0]
-    return low, high, words - sum(parts.get(i, (0, 0))[1] for i in range(low))
+def _part_of_end(last: DataFrame) -> DataFrame:
+    """(_pattern, _low, _high, _rest, _n) of the part of each pattern's documents in which its share ends."""
+    width, parts = F.col("_high") - F.col("_low"), F.expr(f"greatest(1, least({PARTS}, _n div {LAST_DOCUMENTS}))")
+    last = last.withColumns({"_width": width, "_parts": parts})
+    last = last.withColumn("_part", F.expr("(order - _low) * _parts div _width"))
+    sums = last.groupBy("_pattern", "_low", "_width", "_parts", "_rest", "_part")
+    sums = sums.agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("_pattern").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
+    ends = sums.where("before < _rest AND _rest <= before + words")
+    return ends.selectExpr(
+        "_pattern",
+        "_low + (_part * _width + _parts - 1) div _parts AS _low",
+        "_low + ((_part + 1) * _width + _parts - 1) div _parts AS _high",
+        "_rest - before AS _rest",
+        "n AS _n",
+    )
 
 
 def _fill(last: pd.DataFrame) -> pd.DataFrame:
-    """Of the documents where a share ends, those that fit, in seeded order."""
-    by_doc = last.groupby("doc_id", dropna=False)["size"].sum()
-    order = by_doc.sample(frac=1, random_state=7).items()
-    left, chosen = last["_rest"].iloc[0], []
-    for doc_id, size in order:
+    """Of the documents where a share ends, those that fit, in seeded order.
+
+    If words are left over then, the two documents that fill most of them change places.
+    """
+    last = last.sort_values(["order", "doc_id"])
+    sizes, left = last["size"].to_numpy(), last["_rest"].iloc[0]
+    taken = np.zeros(len(sizes), bool)
+    for i, size in enumerate(sizes):
         if size <= left:
             left -= size
-            chosen.append(doc_id)
-    return pd.DataFrame({"_last_of": last["_pattern"].iloc[0], "_chosen": chosen})
+            taken[i] = True
+    inside, outside = np.flatnonzero(taken), np.flatnonzero(~taken)
+    inside = inside[np.argsort(sizes[inside], kind="stable")]
+    # For each document outside, the smallest inside that makes enough room.
+    at = np.searchsorted(sizes[inside], sizes[outside] - left)
+    outside, at = outside[at < len(inside)], at[at < len(inside)]
+    gain = sizes[outside] - sizes[inside[at]]
+    if gain.max(initial=0) > 0:
+        best = gain.argmax()
+        taken[[outside[best], inside[at[best]]]] = True, False
+    return pd.DataFrame({"_last_of": last["_pattern"].iloc[0], "_chosen": last["doc_id"][taken]})

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.llm import mixing
 from contrail.llm.mixing import mix_documents, route_words, source_targets
 
 
@@ -40,3 +41,17 @@ def test_odd_rows(documents):
     rows = mix_documents(docs, lambda sizes: {name: 1.5 * size for name, size in sizes.items()}).collect()
     assert len(rows) == docs.count() and all(0 <= r.copies <= 2 for r in rows)
     assert mix_documents(docs.limit(0), {"s0": 5}).count() == 0
+
+
+def test_shares_end_within_parts_of_parts(spark, monkeypatch):
+    """Small parts, so that the end of a share is sought over several levels; one doc_id repeats very often."""
+    monkeypatch.setattr(mixing, "PARTS", 8)
+    monkeypatch.setattr(mixing, "LAST_DOCUMENTS", 20)
+    rows = [(i, ["a"] if i % 3 else ["b"], 1 + i % 50) for i in range(6000)] + [(7, ["a"], 1)] * 500
+    docs = spark.createDataFrame(rows, "doc_id long, sources array<string>, size long")
+    targets = {"a": 43_210, "b": 60_001}
+    mixed = mix_documents(docs, targets).collect()
+    assert len(mixed) == len(rows)
+    for name, target in targets.items():
+        assert abs(sum(r.copies * r["size"] for r in mixed if r.sources == [name]) - target) < 10
+    assert len({r.copies for r in mixed if r.doc_id == 7}) == 1
