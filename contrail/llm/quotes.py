@@ -27,6 +27,14 @@ def normalised(line: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"\s++", " ")))
 
 
+def _hash(before: Column, *parts: Column) -> Column:
+    """128 bits, of what `before` stands for and the parts: a key that two passages never share by chance."""
+    return F.struct(F.xxhash64(before.a, *parts).alias("a"), F.xxhash64(before.b, *parts).alias("b"))
+
+
+_NOTHING = "struct(0L AS a, 1L AS b)"
+
+
 def passages(lines: Column) -> Column:
     """What to know a text by, from its lines as (level, at, line): an array of (rank, passage).
 
@@ -34,7 +42,11 @@ def passages(lines: Column) -> Column:
     of fewer levels, so that quotes may leave out deeper levels. Each line of level 0 is
     a passage of rank 0.
     """
-    start = F.struct(F.lit(-1).alias("level"), F.lit("").alias("hash"), F.array().cast("array<struct<rank: int, passage: string>>").alias("done"))
+    start = F.struct(
+        F.lit(-1).alias("level"),
+        F.expr(_NOTHING).alias("hash"),
+        F.array().cast("array<struct<rank: int, passage: struct<a: long, b: long>>>").alias("done"),
+    )
 
     def closed(state: Column) -> Column:
         whole = F.struct((state.level + 1).alias("rank"), state.hash.alias("passage"))
@@ -42,12 +54,12 @@ def passages(lines: Column) -> Column:
 
     def add(state: Column, line: Column) -> Column:
         done = F.when(state.level == line.level, state.done).otherwise(closed(state))
-        digest = F.sha2(F.concat_ws(" ", state.hash, line.level, line.line), 256)
+        digest = _hash(state.hash, line.level, line.line)
         return F.struct(line.level.alias("level"), digest.alias("hash"), done.alias("done"))
 
     single = F.transform(
         F.filter(lines, lambda line: line.level == 0),
-        lambda line: F.struct(F.lit(0).alias("rank"), F.sha2(line.line, 256).alias("passage")),
+        lambda line: F.struct(F.lit(0).alias("rank"), _hash(F.expr(_NOTHING), line.line).alias("passage")),
     )
     return F.array_distinct(F.concat(F.aggregate(F.array_sort(lines), start, add, closed), single))
 
