@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from contrail.llm.url_filter import judge_urls
+from contrail.llm.url_filter import held_out_accuracy, judge_urls
 
 
 def test_hosts_paths_and_rules(spark):
@@ -51,6 +51,18 @@ def test_a_url_of_most_pages_leaves_room_to_learn(spark):
     assert verdicts == {urls[-2]: "allow", urls[-1]: "block"}
 
 
+def test_trees_judge_held_out_urls_better_than_one_verdict_for_all(spark, data_dir):
+    (found,) = held_out_accuracy(spark.read.parquet(f"{data_dir}/sf0.1/pages.parquet")).collect()
+    assert found.n_urls > 100 and found.accuracy > found.commoner + 0.1
+
+
+def test_held_out_urls_of_one_label_or_none(spark):
+    pages = spark.createDataFrame([(f"http://b.org/{i}",) for i in range(40)] + [(None,)], "url string")
+    (found,) = held_out_accuracy(pages).collect()
+    assert found.n_urls > 0 and found.accuracy == found.commoner == 1.0
+    assert held_out_accuracy(pages.limit(0)).collect() == [(0, None, None)]
+
+
 def test_nothing_to_learn_from(spark):
     pages = spark.createDataFrame([(1, "http://a.net/"), (2, None)], "page_id long, url string")
     assert {row.verdict for row in judge_urls(pages).collect()} == {"allow"}
