@@ -1,73 +1,56 @@
 """Approximate route reports in bounded memory.
 
-busy_routes_approx finds the heaviest routes with mergeable frequent-item
-summaries (Misra-Gries, merged as in Agarwal et al., "Mergeable Summaries",
-PODS 2012). Each task folds its rows, one Arrow batch at a time, into a
-summary of at most `counters` routes; only those summaries are shuffled and
-added up. Every estimate is a lower bound that is short of the true count by at
-most N / (counters + 1), where N is the number of rows.
-
-distinct_routes_approx counts distinct routes with HyperLogLog sketches
-(Spark's hll_sketch_agg), one per airline and one overall, from one read of
-the flights; partial sketches are merged in two salted steps so that no group
-gathers every task's sketch in one task.
+busy_routes_approx finds the heaviest routes with frequent-item sketches (Spark's
+approx_top_k functions), distinct_routes_approx counts distinct routes with
+HyperLogLog sketches (hll_sketch_agg), one per airline and one overall, from one
+read of the flights. Both merge their partial sketches in two salted steps, so that
+no group gathers every task's sketch in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import ROUTE_KEYS, route_order
+from contrail.session import checkpoint_dir
 
-_KEY_SCHEMA = "array<string>"
-
-
-def _fold(counters: int):
-    """Per-partition Misra-Gries summary over the `key` column.
-
-    A batch's exact counts are added to the running summary; whenever it holds
-    more than `counters` keys, every count drops by the (counters + 1)-th largest
-    count. The largest `counters` keys are kept even at zero, so a summary keeps
-    min(counters, distinct keys seen) routes.
-    """
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["key"].value_counts(dropna=False)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                ranked = summary.sort_values(ascending=False, kind="stable")
-                cut = int(ranked.iloc[counters])
-                summary = (ranked.iloc[:counters] - cut).clip(lower=0)
-        yield pd.DataFrame({"key": summary.index.astype(object), "estimate": summary.values})
+#: Groups of routes from which those for empty places are taken.
+SPARE_GROUPS = 4096
 
-    return fold
 
+def busy_routes_approx(flights: DataFrame, k: int = 10, counters: int = 10_000, salts: int = 64) -> DataFrame:
+    """Approximate k busiest routes with estimated flight counts, in rank order.
 
-def busy_routes_approx(flights: DataFrame, k: int = 10, counters: int = 2000) -> DataFrame:
-    """Approximate k busiest routes with estimated flight counts.
+    A sketch tracks `counters` routes. Each estimate is at least the route's true count,
+    and at most 3.5 / counters of all flights above it (0.035% by default). Counts are
+    exact while there are no more routes than counters. Ties go to the smaller origin,
+    then destination, NULL first. Returns min(k, number of routes) rows.
 
-    Each estimate is at most N / (counters + 1) below the route's true count
-    (0.05% of the rows with the default 2000 counters). A route is returned
-    when its estimate ranks in the top k; ties go to the smaller origin, then
-    destination, NULL first. Returns min(k, number of routes) rows in rank order.
+    A sketch names only routes that surely stand out from its error. If these are fewer
+    than k, one route from each of SPARE_GROUPS groups is a candidate for the places
+    left, and the flights of these few are counted exactly.
     """
+    if not 0 < k <= counters:
+        raise ValueError(f"k must be from 1 to the {counters} counters, not {k}")
+    checkpoint_dir(flights.sparkSession)
     # One string per route; JSON keeps NULL codes apart from the text 'null'.
-    keyed = flights.select(F.to_json(F.array(*[F.col(c) for c in ROUTE_KEYS])).alias("key"))
-    summaries = keyed.mapInPandas(_fold(counters), "key string, estimate long")
-    merged = summaries.groupBy("key").agg(F.sum("estimate").alias("flight_count"))
-    parsed = F.from_json("key", _KEY_SCHEMA)
-    routes = merged.select(
-        parsed.getItem(0).alias("ORIGIN_AIRPORT"),
-        parsed.getItem(1).alias("DESTINATION_AIRPORT"),
-        F.col("flight_count").cast("long").alias("flight_count"),
+    keys = flights.select(F.to_json(F.array(*ROUTE_KEYS)).alias("key"))
+    sketches = keys.groupBy((F.spark_partition_id() % salts).alias("salt")).agg(
+        F.expr(f"approx_top_k_accumulate(key, {counters})").alias("sketch")
     )
-    return routes.orderBy(*route_order()).limit(k)
+    # Grouped by a constant: without flights there is no sketch to merge.
+    top = sketches.groupBy(F.lit(1)).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {k})").alias("top"))
+    top = top.select(F.inline("top").alias("key", "flight_count")).checkpoint()
+    missing = k - top.count()
+    if missing:
+        others = keys.join(F.broadcast(top), "key", "left_anti")  # at most k rows
+        spare = others.groupBy(F.pmod(F.xxhash64("key"), F.lit(SPARE_GROUPS))).agg(F.min("key").alias("key")).select("key")
+        counts = keys.join(F.broadcast(spare), "key").groupBy("key").agg(F.count(F.lit(1)).alias("flight_count"))
+        top = top.union(counts.orderBy(F.desc("flight_count"), "key").limit(missing))
+    codes = F.from_json("key", "array<string>")
+    routes = top.select(*(codes[i].alias(name) for i, name in enumerate(ROUTE_KEYS)), "flight_count")
+    return routes.orderBy(*route_order())
 
 
 def distinct_routes_approx(flights: DataFrame, lg_config_k: int = 16, salts: int = 64) -> DataFrame:
