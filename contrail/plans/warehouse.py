@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import aggregates, airports, approx, connections, forecast, layout, lookup, punctuality, quality, topk
+from contrail.operators import aggregates, airports, approx, connections, forecast, layout, lookup, network, punctuality, quality, topk
 from contrail.plans import jobs
 from contrail.schema import REPORT_SCHEMAS
 from contrail.session import checkpoint_dir, scratch_path
@@ -274,6 +274,16 @@ def missed_connections(spark: SparkSession, root: str) -> DataFrame:
     return connections.missed_connections(flights(spark, root))
 
 
+def origin_congestion(spark: SparkSession, root: str) -> DataFrame:
+    """Every flight with the departure delay last seen at its origin before it was due to leave."""
+    return network.origin_congestion(flights(spark, root))
+
+
+def airport_reach(spark: SparkSession, root: str) -> DataFrame:
+    """The fewest flights from each airport to every other that it reaches."""
+    return network.airport_reach(flights(spark, root))
+
+
 def delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per route and month, and per route and year: median and 90th percentile of the departure delay."""
     return punctuality.delay_quantiles(flights(spark, root))
