@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.records import distinct_records
 from contrail.operators.quality import flight_date
-from contrail.schema import FLIGHT_COLUMNS
 from contrail.session import checkpoint_dir
 
 #: Minutes between the planned arrival and the planned departure of a connection.
@@ -42,7 +42,7 @@ def missed_connections(flights: DataFrame) -> DataFrame:
             F.lit(inbound).alias("inbound"),
             F.col(airport).alias("airport"),
             planned.alias("planned"),
-            (planned + F.col(delay)).alias("real"),
+            F.col(delay).alias("delay"),
         )
 
     legs = flights.where(F.col("AIRLINE").isNotNull() & midnight.isNotNull() & departs.isNotNull())
@@ -50,19 +50,20 @@ def missed_connections(flights: DataFrame) -> DataFrame:
         event(True, "DESTINATION_AIRPORT", midnight + arrives + next_day, "ARRIVAL_DELAY"),
         event(False, "ORIGIN_AIRPORT", midnight + departs, "DEPARTURE_DELAY"),
     )
-    events = legs.select(*FLIGHT_COLUMNS).distinct().select("AIRLINE", F.inline(both)).dropna()
+    events = distinct_records(legs).select("AIRLINE", F.inline(both)).dropna()
     events = events.groupBy(events.columns).agg(F.count(F.lit(1)).alias("n")).checkpoint()
 
     earliest, latest = F.col("due") + LEAST_MINUTES, F.col("due") + MOST_MINUTES
     stretches = F.sequence(F.floor(earliest / MOST_MINUTES), F.floor(latest / MOST_MINUTES))
-    inbound = events.where("inbound").selectExpr("AIRLINE", "airport", "planned AS due", "real AS arrived", "n AS n_in")
+    inbound = events.where("inbound").selectExpr("AIRLINE", "airport", "planned AS due", "delay AS delay_in", "n AS n_in")
     inbound = inbound.withColumn("stretch", F.explode(stretches))
     onward = events.where("NOT inbound").withColumn("stretch", F.floor(F.col("planned") / MOST_MINUTES))
     pairs = inbound.join(onward, ["AIRLINE", "airport", "stretch"]).where(F.col("planned").between(earliest, latest))
     weight = F.col("n_in") * F.col("n")
+    late = F.col("due") + F.col("delay_in") > F.col("planned") + F.col("delay")
     return pairs.groupBy("AIRLINE", "airport").agg(
         F.sum(weight).alias("connections"),
-        F.sum(F.when(F.col("arrived") > F.col("real"), weight).otherwise(0)).alias("missed"),
+        F.sum(F.when(late, weight).otherwise(0)).alias("missed"),
     )
 
 

@@ -52,3 +52,22 @@ def duck_over_df(sql: str, **frames: DataFrame) -> list[tuple]:
     for name, df in frames.items():
         con.register(name, df.toArrow())
     return sorted((norm(r) for r in con.execute(sql).fetchall()), key=sort_key)
+
+
+def shuffled_bytes(df: DataFrame) -> int:
+    """Run `df` and return the bytes of all rows that its shuffles moved, before compression."""
+    plan = df._jdf.queryExecution().executedPlan()
+    plan.executeCollect()
+    total, nodes = 0, [plan]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            total += node.metrics().apply("dataSize").value()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total
