@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from contrail.operators import aggregates, quality
-from tests.helpers import duck, duck_over_df, duck_tables, flights_from, rows_of
+from tests.helpers import duck, duck_over_df, duck_tables, flights_from, rows_of, shuffled_bytes
 
 # Made-up rows: real and impossible dates, NULL date parts, a wrong weekday,
 # exact repeats (with NULLs) and a row differing only in case.
@@ -82,3 +82,11 @@ def test_quality_reports_match_sql(spark, data_dir, report, sql):
     path = f"{data_dir}/sf0.01"
     flights = spark.read.parquet(f"{path}/flights.parquet")
     assert rows_of(report(flights)) == duck(sql, duck_tables(path, ["flights"]))
+
+
+@pytest.mark.parametrize("report", [quality.clean_flights, quality.duplicate_flights, quality.delay_propagation])
+def test_whole_records_move_in_compact_form(spark, data_dir, report):
+    flights = spark.read.parquet(f"{data_dir}/sf0.001/flights.parquet")
+    # delay_propagation also moves a few columns of each flight to its aircraft's others.
+    most = 260 if report is quality.delay_propagation else 160
+    assert 0 < shuffled_bytes(report(flights)) < most * flights.count()
